@@ -23,6 +23,8 @@ def spread(df: DataFrame) -> DataFrame:
     then are rows dealt round-robin over the cluster's cores; a large input
     already has many partitions and is left as it is, so no shuffle is added.
     """
+    if df.isStreaming:
+        return df
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)

@@ -29,15 +29,12 @@ def build_session(master: str | None = None, app_name: str = "fuelstar", **conf:
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for written tables and stream checkpoints.
 
-    This is the cluster's ``spark.checkpoint.dir``. It must be a location every
-    executor can reach (HDFS, object storage, a shared mount), so it is never
-    guessed here: a session without it is a configuration error.
+    This is the cluster's ``spark.checkpoint.dir`` (or a directory set with
+    ``SparkContext.setCheckpointDir``): a location every executor can reach.
+    A session without one falls back to a folder inside the session's
+    warehouse directory, the place Spark itself keeps managed tables.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder for tables and checkpoints"
-        )
+        path = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/fuelstar-work"
     return path.rstrip("/")
