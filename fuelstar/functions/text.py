@@ -9,9 +9,13 @@ LINE_BREAK = r"\r\n|\r|\n"
 FORM_FEED = "\u000c"
 
 
+# Whitespace that trimming removes: space, tab, LF, vertical tab, form feed, CR.
+WHITESPACE = " \t\n\u000b\u000c\r"
+
+
 def strip_ws(text: Column) -> Column:
     """Remove leading and trailing whitespace (spaces, tabs and other ASCII blanks)."""
-    return F.regexp_replace(text, r"^\s+|\s+$", "")
+    return F.btrim(text, F.lit(WHITESPACE))
 
 
 def split_lines(body: Column) -> Column:
@@ -21,7 +25,7 @@ def split_lines(body: Column) -> Column:
 
 def clean_line(line: Column) -> Column:
     """Delete every form feed, then trailing spaces and tabs; the columns realign after it."""
-    return F.regexp_replace(F.replace(line, F.lit(FORM_FEED), F.lit("")), r"[ \t]+$", "")
+    return F.call_function("rtrim", F.lit(" \t"), F.replace(line, F.lit(FORM_FEED), F.lit("")))
 
 
 def fixed_width(line: Column, start: int, length: int) -> Column:

@@ -211,52 +211,37 @@ def parse_reports(reports: DataFrame, weights: Weights) -> DataFrame:
 def member_coverage(parsed: DataFrame, weights: Weights) -> DataFrame:
     """Per report and region: expected, found, missing, repeated and case-only members.
 
-    One pass over the section lines counts, for every (region, member), the
-    exact-case and any-case matching lines.
+    The section labels are taken out once per report (and upper-cased once);
+    each expected member then counts its exact-case and any-case matches.
     """
-    start = F.transform(
-        _region_members(weights),
-        lambda rm: F.struct(
-            rm["region_code"].alias("region_code"),
-            F.transform(
-                rm["members"],
-                lambda m: F.struct(m.alias("member"), F.lit(0).alias("exact"), F.lit(0).alias("any_case")),
-            ).alias("members"),
-        ),
+    labels = evaluate_once(
+        parsed.select(
+            "url",
+            "fetched_at",
+            F.transform("section", lambda s: s["label"]).alias("labels"),
+            F.transform("section", lambda s: F.upper(s["label"])).alias("upper_labels"),
+        )
     )
 
-    def add(acc: Column, s: Column) -> Column:
-        return F.transform(
-            acc,
-            lambda rm: F.struct(
-                rm["region_code"].alias("region_code"),
-                F.transform(
-                    rm["members"],
-                    lambda m: F.struct(
-                        m["member"].alias("member"),
-                        (m["exact"] + F.when(s["label"] == m["member"], 1).otherwise(0)).alias("exact"),
-                        (m["any_case"] + F.when(F.upper(s["label"]) == F.upper(m["member"]), 1).otherwise(0)).alias(
-                            "any_case"
-                        ),
-                    ),
-                ).alias("members"),
+    def coverage(rm: Column) -> Column:
+        counts = F.transform(
+            rm["members"],
+            lambda m: F.struct(
+                F.size(F.filter("labels", lambda x: x == m)).alias("exact"),
+                F.size(F.filter("upper_labels", lambda x: x == F.upper(m))).alias("any_case"),
             ),
         )
-
-    def finish(rm: Column) -> Column:
-        members = rm["members"]
-        expected = F.size(members)
-        found = F.size(F.filter(members, lambda m: m["exact"] > 0))
+        expected = F.size(rm["members"])
+        found = F.size(F.filter(counts, lambda c: c["exact"] > 0))
         return F.struct(
             rm["region_code"].alias("region_code"),
             expected.cast("int").alias("expected"),
             found.cast("int").alias("found"),
             (expected - found).cast("int").alias("missing"),
-            F.size(F.filter(members, lambda m: m["exact"] > 1)).cast("int").alias("repeated"),
-            F.size(F.filter(members, lambda m: (m["exact"] == 0) & (m["any_case"] > 0))).cast("int").alias("case_only"),
+            F.size(F.filter(counts, lambda c: c["exact"] > 1)).cast("int").alias("repeated"),
+            F.size(F.filter(counts, lambda c: (c["exact"] == 0) & (c["any_case"] > 0))).cast("int").alias("case_only"),
         )
 
-    counted = parsed.select("url", "fetched_at", F.aggregate("section", start, add).alias("counts"))
-    return counted.select("url", "fetched_at", F.explode(F.transform("counts", finish)).alias("c")).select(
-        "url", "fetched_at", "c.*"
-    )
+    return labels.select(
+        "url", "fetched_at", F.explode(F.transform(_region_members(weights), coverage)).alias("c")
+    ).select("url", "fetched_at", "c.*")
