@@ -49,18 +49,30 @@ def judge_requests(pages: DataFrame) -> DataFrame:
     """
     p = distinct_pages(pages)
     ok = (F.col("status") == 200) & F.col("data").isNotNull()
-    empty = ok & (F.size("data") == 0)
-    per = p.groupBy("request_id").agg(
+    # One entry per offset: a page recorded twice counts as good only if every copy is.
+    per_offset = p.groupBy("request_id", "page_offset").agg(
         F.first("series_id").alias("series_id"),
         F.first("mode").alias("mode"),
         F.first("start_period").alias("start_period"),
         F.first("end_period").alias("end_period"),
         F.first("page_length").alias("page_length"),
-        F.min_by("status", F.when(F.col("status") != 200, F.col("page_offset"))).alias("first_bad_status"),
-        F.max(F.col("status") != 200).alias("http_error"),
-        F.min(ok).alias("all_ok"),
+        F.min(ok).alias("ok"),
+        F.max(F.col("status") != 200).alias("failed"),
+        F.min_by("status", F.when(F.col("status") != 200, F.lit(0)).otherwise(F.lit(1))).alias("status"),
+        F.max_by("data", F.struct(ok, F.col("requested_at"))).alias("data"),
+    )
+    empty = F.col("ok") & (F.size("data") == 0)
+    per = per_offset.groupBy("request_id").agg(
+        F.first("series_id").alias("series_id"),
+        F.first("mode").alias("mode"),
+        F.first("start_period").alias("start_period"),
+        F.first("end_period").alias("end_period"),
+        F.first("page_length").alias("page_length"),
+        F.min_by("status", F.when(F.col("failed"), F.col("page_offset"))).alias("first_bad_status"),
+        F.max("failed").alias("http_error"),
+        F.min("ok").alias("all_ok"),
         F.min(F.when(empty, F.col("page_offset"))).alias("end_offset"),
-        F.count_distinct("page_offset").alias("pages"),
+        F.count(F.lit(1)).alias("pages"),
         F.array_sort(F.collect_list(F.struct("page_offset", "data"))).alias("parts"),
     )
     end, length = F.col("end_offset"), F.col("page_length")

@@ -34,8 +34,10 @@ def extend_regions(regions: DataFrame, catalog: DataFrame, weights: DataFrame) -
 
 def seed_dim_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """The region dimension extended with every region code the catalog and weights use."""
+    from fuelstar.plans.publish import publish
+
     t = Tables(spark, data_dir)
-    return extend_regions(t.region_seed, t.series_catalog, t.area_weights)
+    return publish(spark, extend_regions(t.region_seed, t.series_catalog, t.area_weights), "seed_dim_region", data_dir, "dim_region")
 
 
 SEED_DIM_REGION_SQL = """

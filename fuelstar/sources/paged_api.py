@@ -46,7 +46,9 @@ class PagedSeriesReader(DataSourceReader):
         requests = json.loads(self.options["requests"])
         return [SliceRequest(r["series_id"], r["start"], r["end"], int(r.get("length", 5000))) for r in requests]
 
-    def read(self, partition: SliceRequest) -> Iterator[tuple]:
+    def read(self, partition: SliceRequest | None) -> Iterator[tuple]:
+        if partition is None:  # no slices were requested
+            return iter(())
         if "fetcher" in self.options:
             module, attr = self.options["fetcher"].split(":")
             fetch = getattr(importlib.import_module(module), attr)
