@@ -243,12 +243,18 @@ def draw_price_lag_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     moves = weekly_price_changes(t).where(
         (F.col("series_id") == BENCHMARK_SERIES) & F.col("change").isNotNull()
     ).select("week_end", "change")
-    pairs = lagged.join(moves, F.date_add(lagged["period"], lagged["lag_weeks"] * 7) == moves["week_end"])
+    pairs = lagged.withColumn("week_end", F.date_add("period", F.col("lag_weeks") * 7)).join(moves, "week_end")
     stats = pairs.groupBy("region_code", "lag_weeks").agg(
         F.count(F.lit(1)).alias("n"), _safe_corr("hdd", "change").alias("corr")
     )
-    return stats.select(
-        "region_code", F.col("lag_weeks").cast("int"), "n", F.when(F.col("n") >= 10, F.col("corr")).alias("corr")
+    # Every heating region and lag appears, with n = 0 when nothing pairs up.
+    base = _series(t, "heating").select(
+        "region_code", F.explode(F.array(*[F.lit(k) for k in LAGS])).alias("lag_weeks")
+    ).distinct()
+    joined = base.join(stats, ["region_code", "lag_weeks"], "left")
+    return joined.select(
+        "region_code", F.col("lag_weeks").cast("int"), F.coalesce("n", F.lit(0)).cast("bigint").alias("n"),
+        F.when(F.col("n") >= 10, F.col("corr")).alias("corr"),
     )
 
 

@@ -1,10 +1,11 @@
 """Streaming loads and views over landed files and report downloads.
 
 Every stream keeps two kinds of state, both in the shared work folder: the
-stream checkpoint (which files were consumed) and a versioned result table. A
-micro-batch merges into the result with a keyed "newest wins" rule, so the
-final table does not depend on how files were split into batches or on their
-arrival order, and replaying a batch changes nothing.
+stream checkpoint (which files were consumed) and keyed "newest wins" state
+(``fuelstar.streaming.state``). A micro-batch writes only its own winners, so
+the final result does not depend on how files were split into batches or on
+their arrival order, and replaying a batch changes nothing. Fact snapshots
+are written once per run, after the stream has caught up.
 """
 
 from __future__ import annotations
@@ -20,20 +21,13 @@ from fuelstar.operators.weighting import load_weights
 from fuelstar.plans.store import FactStore, store_root
 from fuelstar.sources.extracts import judge_extracts
 from fuelstar.sources.reports import parse_reports
-from fuelstar.sources.tables import BatchLog, Tables, VersionedTable
+from fuelstar.sources.tables import Tables
 from fuelstar.streaming.runner import file_stream, run_available
+from fuelstar.streaming.state import NewestWins
 
 FACT_KEYS = ["series_id", "period"]
 
 
-def _merge_latest(table: VersionedTable, batch: DataFrame, keys: list[str], order: list[str]) -> None:
-    """Merge ``batch`` into ``table`` keeping, per key, the row greatest by ``order``; idempotent."""
-    current = table.read()
-    rows = batch if current is None else current.unionByName(batch)
-    carry = [c for c in batch.columns if c not in keys]
-    table.write(latest_per_key(rows, keys, order, carry))
-
-
 def _stream_source(spark: SparkSession, t: Tables, name: str, files_per_batch: int | None) -> DataFrame:
     schema = getattr(t, name).schema
     # A pattern, not the bare path: the file source lists folders, and the pattern
@@ -48,17 +42,19 @@ def stream_latest_values(spark: SparkSession, data_dir: str, files_per_batch: in
     """Current value of every series period from the newest accepted landed file, maintained as files land."""
     t = Tables(spark, data_dir)
     root = store_root(spark, "stream_latest_values", data_dir)
-    table = VersionedTable(spark, f"{root}/latest")
+    state = NewestWins(spark, f"{root}/latest", FACT_KEYS, ["modified", "path"])
 
     def sink(batch: DataFrame, epoch: int) -> None:
         judged = judge_extracts(batch)
         records = judged.where(F.col("reason").isNull()).select(
             "series_id", "modified", "path", F.explode("records").alias("r")
         ).select("series_id", "r.period", "r.value", "modified", "path")
-        _merge_latest(table, records, FACT_KEYS, ["modified", "path"])
+        # Only this batch's newest record per key is written.
+        state.add(latest_per_key(records, FACT_KEYS, ["modified", "path"], ["value", "modified", "path"]), epoch)
 
     run_available(_stream_source(spark, t, "landed_extracts", files_per_batch), f"{root}/checkpoint", sink)
-    latest = table.read()
+    state.compact()
+    latest = state.read()
     if latest is None:
         return spark.createDataFrame([], "series_id string, period date, value decimal(18,6)")
     return latest.select("series_id", "period", "value")
@@ -76,7 +72,7 @@ def stream_load_series(spark: SparkSession, data_dir: str, files_per_batch: int
     t = Tables(spark, data_dir)
     root = store_root(spark, "stream_load_series", data_dir)
     store = FactStore(spark, t, root)
-    winners = VersionedTable(spark, f"{root}/winners")
+    winners = NewestWins(spark, f"{root}/winners", FACT_KEYS, ["modified", "path"])
     base_ledger = t.file_ledger.select("source", "path")
     regions = t.region_seed
 
@@ -90,9 +86,7 @@ def stream_load_series(spark: SparkSession, data_dir: str, files_per_batch: int
             judged.where(F.col("load_reason").isNotNull()).select("source", "path", F.col("load_reason").alias("reason")),
             f"epoch-{epoch}",
         )
-        _merge_latest(winners, records, FACT_KEYS, ["modified", "path"])
-        current = winners.read()
-        store.facts.write(upsert(t.observations.select(*FACT_COLUMNS), current.select(*FACT_KEYS, "value", "region_key")))
+        winners.add(latest_per_key(records, FACT_KEYS, ["modified", "path"], ["value", "region_key", "modified", "path"]), epoch)
         store.ledger_log.write(
             judged.select("source", "path", F.when(F.col("load_reason").isNull(), "loaded").otherwise("rejected").alias("status")),
             f"epoch-{epoch}",
@@ -100,6 +94,16 @@ def stream_load_series(spark: SparkSession, data_dir: str, files_per_batch: int
         judged.unpersist()
 
     run_available(_stream_source(spark, t, "landed_extracts", files_per_batch), f"{root}/checkpoint", sink)
+    return _publish_facts(store, winners, t, lambda w: w.select(*FACT_KEYS, "value", "region_key"))
+
+
+def _publish_facts(store: FactStore, winners: NewestWins, t: Tables, as_batch) -> DataFrame:
+    """Compact the winners and write one fact snapshot for the run (skipped when nothing changed)."""
+    before = winners.through()
+    winners.compact()
+    current = winners.read()
+    if current is not None and (winners.through() != before or store.facts.latest_version() is None):
+        store.facts.write(upsert(t.observations.select(*FACT_COLUMNS), as_batch(current)))
     return store.current_facts()
 
 
@@ -116,7 +120,7 @@ def stream_load_reports(spark: SparkSession, data_dir: str, files_per_batch: int
     t = Tables(spark, data_dir)
     root = store_root(spark, "stream_load_reports", data_dir)
     store = FactStore(spark, t, root)
-    winners = VersionedTable(spark, f"{root}/winners")
+    winners = NewestWins(spark, f"{root}/winners", FACT_KEYS, ["fetched_at", "url"])
     weights = load_weights(t.area_weights)
     base_ledger = t.file_ledger.select("source", "path")
     seeded = region_keys(t.region_seed)
@@ -139,11 +143,7 @@ def stream_load_reports(spark: SparkSession, data_dir: str, files_per_batch: int
             F.col("product").alias("source"), F.col("url").alias("path"), "reason"
         ).distinct()
         store.rejects_log("reports").write(rejected, f"epoch-{epoch}")
-        _merge_latest(winners, valued, FACT_KEYS, ["fetched_at", "url"])
-        current = winners.read().select(
-            *FACT_KEYS, round_half_away(F.col("mean")).cast(FACT_VALUE_TYPE).alias("value"), "region_key"
-        )
-        store.facts.write(upsert(t.observations.select(*FACT_COLUMNS), current))
+        winners.add(latest_per_key(valued, FACT_KEYS, ["fetched_at", "url"], ["mean", "region_key", "fetched_at", "url"]), epoch)
         flagged = rejected.select("source", "path", F.lit(True).alias("_bad")).distinct()
         ledger = fresh.select(F.col("product").alias("source"), F.col("url").alias("path")).distinct().join(
             flagged, ["source", "path"], "left"
@@ -152,7 +152,10 @@ def stream_load_reports(spark: SparkSession, data_dir: str, files_per_batch: int
         parsed.unpersist()
 
     run_available(_stream_source(spark, t, "report_files", files_per_batch), f"{root}/checkpoint", sink)
-    return store.current_facts()
+    return _publish_facts(
+        store, winners, t,
+        lambda w: w.select(*FACT_KEYS, round_half_away(F.col("mean")).cast(FACT_VALUE_TYPE).alias("value"), "region_key"),
+    )
 
 
 def stream_current_report_poll(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
@@ -164,7 +167,7 @@ def stream_current_report_poll(spark: SparkSession, data_dir: str, files_per_bat
     """
     t = Tables(spark, data_dir)
     root = store_root(spark, "stream_current_report_poll", data_dir)
-    table = VersionedTable(spark, f"{root}/polls")
+    state = NewestWins(spark, f"{root}/polls", ["region_code", "week_end"], ["_epoch"])
     weights = load_weights(t.area_weights)
     polls = _stream_source(spark, t, "report_files", files_per_batch).where(F.col("url").endswith("/current.txt"))
     parsed = parse_reports(polls, weights).where(F.col("reason").isNull())
@@ -179,11 +182,11 @@ def stream_current_report_poll(spark: SparkSession, data_dir: str, files_per_bat
 
     def sink(batch: DataFrame, epoch: int) -> None:
         # Updated groups carry their full running aggregate, so the newest row per key replaces the old one.
-        stamped = batch.withColumn("_epoch", F.lit(epoch))
-        _merge_latest(table, stamped, ["region_code", "week_end"], ["_epoch"])
+        state.add(batch.withColumn("_epoch", F.lit(epoch)), epoch)
 
     run_available(grouped, f"{root}/checkpoint", sink, output_mode="update")
-    result = table.read()
+    state.compact()
+    result = state.read()
     if result is None:
         return spark.createDataFrame([], "region_code string, week_end date, mean decimal(6,2), fetched_at timestamp, polls bigint")
     return result.select("region_code", "week_end", "mean", "fetched_at", "polls")
