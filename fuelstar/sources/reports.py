@@ -64,7 +64,23 @@ def _marker_position(trimmed: Column, test) -> Column:
 
 
 def parse_reports(reports: DataFrame, weights: Weights) -> DataFrame:
-    """Judge and measure every status-200 download.
+    """Judge and measure every status-200 download: ``measure_reports(read_reports(reports), weights)``."""
+    return measure_reports(read_reports(reports), weights)
+
+
+def read_reports(reports: DataFrame) -> DataFrame:
+    """Cut every status-200 download into its collection date, member section and format flags.
+
+    Output columns: ``url, fetched_at, product, name, has_body, report_date,
+    week_end, date_reason`` (``no_date`` / ``bad_date`` / null), ``section`` and
+    the profile flags. No weights are needed, so jobs that only read dates or
+    lines skip the regional arithmetic.
+    """
+    return _read(reports)
+
+
+def _read(reports: DataFrame) -> DataFrame:
+    """See ``read_reports``.
 
     Output columns: ``url, fetched_at, product, name, has_body`` and
 
@@ -134,9 +150,31 @@ def parse_reports(reports: DataFrame, weights: Weights) -> DataFrame:
         parse_report_date(date_line).alias("report_date"),
         section.alias("section"),
     )
+    return dated.select(
+        *keys,
+        "has_body",
+        "report_date",
+        F.date_sub("report_date", 1).alias("week_end"),
+        F.when(F.col("no_date_line"), "no_date").when(F.col("report_date").isNull(), "bad_date").alias("date_reason"),
+        "section",
+        *flags,
+        "no_date_line",
+        "no_start_marker",
+        "no_end_marker",
+        F.exists("section", lambda s: s["label"] != F.upper(s["label"])).alias("mixed_case"),
+    )
+
+
+def measure_reports(read: DataFrame, weights: Weights) -> DataFrame:
+    """Add per-region weighted means (``regions``) and the first reject ``reason`` to ``read_reports`` rows.
+
+    Reasons, in order: ``no_date``, ``bad_date``, ``bad_value`` (a member line
+    whose value is not decimal text), ``overflow`` (a region's mean reaches
+    10000 in magnitude); null when the report is usable.
+    """
 
     vectors = _weight_vectors(weights)
-    looked_up = dated.select(
+    looked_up = read.select(
         "*",
         F.transform(
             "section",
@@ -187,25 +225,11 @@ def parse_reports(reports: DataFrame, weights: Weights) -> DataFrame:
     )
     measured = evaluate_once(summed).select("*", F.zip_with(regions, "totals", region_mean).alias("regions"))
     reason = (
-        F.when(F.col("no_date_line"), "no_date")
-        .when(F.col("report_date").isNull(), "bad_date")
+        F.when(F.col("date_reason").isNotNull(), F.col("date_reason"))
         .when(F.col("bad_value"), "bad_value")
         .when(F.exists("regions", lambda r: F.abs(r["mean"]) >= MEAN_LIMIT), "overflow")
     )
-    return evaluate_once(measured).select(
-        *keys,
-        "has_body",
-        "report_date",
-        F.date_sub("report_date", 1).alias("week_end"),
-        "section",
-        "regions",
-        reason.alias("reason"),
-        *flags,
-        "no_date_line",
-        "no_start_marker",
-        "no_end_marker",
-        F.exists("section", lambda s: s["label"] != F.upper(s["label"])).alias("mixed_case"),
-    )
+    return measured.select(*read.columns, "regions", reason.alias("reason")).drop("date_reason")
 
 
 def member_coverage(parsed: DataFrame, weights: Weights) -> DataFrame:
