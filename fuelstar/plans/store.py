@@ -16,16 +16,22 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fuelstar import __version__
 from fuelstar.operators.merge import FACT_COLUMNS, FACT_VALUE_TYPE
 from fuelstar.session import work_dir
 from fuelstar.sources.tables import BatchLog, Tables, VersionedTable
 
 
 def store_root(spark: SparkSession, job: str, data_dir: str) -> str:
-    """A stable folder for ``job`` over ``data_dir`` inside the shared work folder."""
+    """A stable folder for ``job`` over ``data_dir`` inside the shared work folder.
+
+    The package version is part of the path: a restarted job of the same
+    release resumes its own state, while a new release starts from the raw
+    tables instead of trusting snapshots written by older code.
+    """
     tag = re.sub(r"[^A-Za-z0-9_.-]+", "_", data_dir.rstrip("/").split("/")[-1]) or "data"
     digest = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:10]
-    return f"{work_dir(spark)}/fuelstar/{job}/{tag}-{digest}"
+    return f"{work_dir(spark)}/fuelstar/{__version__}/{job}/{tag}-{digest}"
 
 
 @dataclass
