@@ -13,11 +13,6 @@ def is_decimal_text(text: Column) -> Column:
     return F.coalesce(text.rlike(DECIMAL_TEXT), F.lit(False))
 
 
-def parse_decimal(text: Column, precision: int = 38, scale: int = 6) -> Column:
-    """Decimal text to ``decimal(precision, scale)``, rounding extra digits half up; anything else is null."""
-    return F.when(is_decimal_text(text), text.try_cast(f"decimal({precision},{scale})"))
-
-
 def half_even_ratio(numerator: Column, denominator: Column, places: int, result_type: str) -> Column:
     """numerator / denominator rounded half to even to ``places`` decimals, computed exactly.
 

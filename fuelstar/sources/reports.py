@@ -30,7 +30,6 @@ VALUE_COLUMNS = (19, 5)
 # Means at or above this magnitude do not fit the staging type decimal(6,2).
 MEAN_LIMIT = 10000
 
-REPORT_KEYS = ["url", "fetched_at"]
 _SECTION_TYPE = "array<struct<line_no:int,label:string,value_text:string>>"
 
 

@@ -1,8 +1,6 @@
 """Report-derived jobs checked against plain Python over whole test tables."""
 
-import datetime as dt
 from collections import defaultdict
-from decimal import Decimal
 from fractions import Fraction
 
 import pytest
