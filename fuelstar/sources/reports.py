@@ -48,10 +48,13 @@ def _weight_vectors(weights: Weights) -> Column:
 
 
 def _region_members(weights: Weights) -> Column:
-    """array<struct<region_code, members array<string>>> as a literal."""
+    """array<struct<region_code, members array<struct<name, upper>>>> as a literal."""
     return F.array(
         *[
-            F.struct(F.lit(r).alias("region_code"), F.array(*[F.lit(m) for m in ms]).alias("members"))
+            F.struct(
+                F.lit(r).alias("region_code"),
+                F.array(*[F.struct(F.lit(m).alias("name"), F.lit(m.upper()).alias("upper")) for m in ms]).alias("members"),
+            )
             for r, ms in sorted(weights.by_region().items())
         ]
     )
@@ -246,12 +249,15 @@ def member_coverage(parsed: DataFrame, weights: Weights) -> DataFrame:
         )
     )
 
+    def count(labels: str, wanted: Column) -> Column:
+        return F.aggregate(labels, F.lit(0), lambda acc, x: acc + F.when(x == wanted, 1).otherwise(0))
+
     def coverage(rm: Column) -> Column:
         counts = F.transform(
             rm["members"],
             lambda m: F.struct(
-                F.size(F.filter("labels", lambda x: x == m)).alias("exact"),
-                F.size(F.filter("upper_labels", lambda x: x == F.upper(m))).alias("any_case"),
+                count("labels", m["name"]).alias("exact"),
+                count("upper_labels", m["upper"]).alias("any_case"),
             ),
         )
         expected = F.size(rm["members"])

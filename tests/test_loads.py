@@ -164,3 +164,27 @@ def test_price_load_equals_plain_python(spark):
             for r in loads.load_price_fact(spark, folder).collect()
         }
         assert got == expected, scale
+
+
+def test_refresh_matches_the_four_loads(spark):
+    """A scheduled run equals the four loads on series in seeded regions, and also loads newly seeded regions."""
+    folder = data_dir("sf0.01")
+    t = Tables(spark, folder)
+    refreshed = {(r.series_id, r.period): (r.region_key, r.value) for r in loads.refresh_star_schema(spark, folder).collect()}
+    base = {(r.series_id, r.period): (r.region_key, r.value) for r in t.observations.collect()}
+    changed = dict(base)
+    for job in (loads.load_price_fact, loads.load_storage_fact, loads.load_degree_days_fact, loads.load_cooling_degree_days_fact):
+        for r in job(spark, folder).collect():
+            key = (r.series_id, r.period)
+            if base.get(key) != (r.region_key, r.value):
+                changed[key] = (r.region_key, r.value)
+    seeded_codes = {r.region_code for r in t.region_seed.collect()}
+    region_of = {r.series_id: r.region_code for r in t.series_catalog.collect()}
+    for key, value in changed.items():
+        assert refreshed[key] == value, key
+    extra = {k: v for k, v in refreshed.items() if k not in changed}
+    assert extra, "newly seeded regions should bring rows of their series"
+    assert all(region_of[k[0]] not in seeded_codes for k in extra)
+    # A second run finds nothing new.
+    again = {(r.series_id, r.period): (r.region_key, r.value) for r in loads.refresh_star_schema(spark, folder).collect()}
+    assert again == refreshed
