@@ -174,7 +174,6 @@ def measure_reports(read: DataFrame, weights: Weights) -> DataFrame:
     whose value is not decimal text), ``overflow`` (a region's mean reaches
     10000 in magnitude); null when the report is usable.
     """
-
     vectors = _weight_vectors(weights)
     looked_up = read.select(
         "*",
