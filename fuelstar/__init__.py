@@ -7,4 +7,4 @@ through constraint-checked, change-only upserts.  Every step is a DataFrame
 transformation, so Catalyst plans it and the cluster runs it in parallel.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.1.1"

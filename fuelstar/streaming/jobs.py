@@ -131,7 +131,12 @@ def stream_load_reports(spark: SparkSession, data_dir: str, files_per_batch: int
     def sink(batch: DataFrame, epoch: int) -> None:
         ok = batch.where(F.col("status") == 200)
         keys = ok.select(F.col("product").alias("source"), F.col("url").alias("path"))
-        fresh = ok.join(unprocessed(keys, base_ledger).select(F.col("path").alias("url")).distinct(), "url", "left_semi")
+        # The ledger key is (product, url): a URL can be listed under both products.
+        fresh = ok.join(
+            unprocessed(keys, base_ledger).select(F.col("source").alias("product"), F.col("path").alias("url")).distinct(),
+            ["product", "url"],
+            "left_semi",
+        )
         parsed = parse_reports(fresh, weights).persist()
         means = parsed.where(F.col("reason").isNull()).select(
             "product", "url", "fetched_at", "week_end", F.explode("regions").alias("g")
