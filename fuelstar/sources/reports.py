@@ -248,15 +248,24 @@ def member_coverage(parsed: DataFrame, weights: Weights) -> DataFrame:
         )
     )
 
-    def count(labels: str, wanted: Column) -> Column:
-        return F.aggregate(labels, F.lit(0), lambda acc, x: acc + F.when(x == wanted, 1).otherwise(0))
+    def label_counts(column: str) -> Column:
+        """label -> number of section lines carrying it, counted once per distinct label."""
+        distinct = F.array_distinct(column)
+        return F.map_from_arrays(distinct, F.transform(distinct, lambda l: F.size(F.filter(column, lambda x: x == l))))
+
+    counted = evaluate_once(
+        labels.select("url", "fetched_at", label_counts("labels").alias("exact"), label_counts("upper_labels").alias("any_case"))
+    )
+
+    def count(counts: str, wanted: Column) -> Column:
+        return F.coalesce(F.try_element_at(counts, wanted), F.lit(0))
 
     def coverage(rm: Column) -> Column:
         counts = F.transform(
             rm["members"],
             lambda m: F.struct(
-                count("labels", m["name"]).alias("exact"),
-                count("upper_labels", m["upper"]).alias("any_case"),
+                count("exact", m["name"]).alias("exact"),
+                count("any_case", m["upper"]).alias("any_case"),
             ),
         )
         expected = F.size(rm["members"])
@@ -270,6 +279,6 @@ def member_coverage(parsed: DataFrame, weights: Weights) -> DataFrame:
             F.size(F.filter(counts, lambda c: (c["exact"] == 0) & (c["any_case"] > 0))).cast("int").alias("case_only"),
         )
 
-    return labels.select(
+    return counted.select(
         "url", "fetched_at", F.explode(F.transform(_region_members(weights), coverage)).alias("c")
     ).select("url", "fetched_at", "c.*")

@@ -147,3 +147,27 @@ def test_stream_report_load_whole_table(spark, world):
         store[key] = (old[0] if old else region_key, Fraction(whole))
     got = {(x.series_id, x.period): (x.region_key, frac(x.value)) for x in streams.stream_load_reports(spark, folder).collect()}
     assert got == store
+
+
+def test_report_member_coverage(spark, world):
+    from collections import Counter
+
+    folder, _, per_region, rows = world
+    expected = {}
+    for (url, fetched), (r, reason, _, _, sec) in rows.items():
+        if reason is not None:
+            continue
+        exact = Counter(label for _, label, _ in sec)
+        any_case = Counter(label.upper() for _, label, _ in sec)
+        for region, members in per_region.items():
+            found = sum(1 for m in members if exact[m] > 0)
+            expected[(url, fetched, region)] = (
+                len(members), found, len(members) - found,
+                sum(1 for m in members if exact[m] > 1),
+                sum(1 for m in members if exact[m] == 0 and any_case[m.upper()] > 0),
+            )
+    got = {
+        (x.url, x.fetched_at, x.region_code): (x.expected, x.found, x.missing, x.repeated, x.case_only)
+        for x in reports.report_member_coverage(spark, folder).collect()
+    }
+    assert got == expected
