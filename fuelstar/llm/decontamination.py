@@ -297,6 +297,17 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, window_words: int =
     ).drop("segment", "document")
 
 
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int = 10) -> DataFrame:
+    """Drop the rows of ``docs`` whose text holds any ``window_words`` consecutive words of a benchmark item.
+
+    Equal texts share their verdict, so rows are told apart by a hash of the text and need no id.
+    """
+    key = F.xxhash64("text")
+    found = benchmark_overlap(docs.select(key.alias("doc_id"), "text"), benchmark, window_words, slop=0)
+    hit = found.where("n_hit > 0").select(F.col("doc_id").alias("hit_text")).distinct()
+    return docs.join(hit, F.xxhash64(docs["text"]) == hit["hit_text"], "left_anti")
+
+
 def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Overlap of every row of ``documents`` with ``benchmark`` in windows of ten words.
 

@@ -167,6 +167,15 @@ def close_fingerprints(prints: DataFrame, max_bits: int = 3) -> DataFrame:
     )
 
 
+def _rooted(prints: DataFrame, max_bits: int) -> DataFrame:
+    """(print, root): the smallest fingerprint that each distinct one of ``prints`` (column ``print``) reaches."""
+    distinct = prints.select("print").distinct()
+    labels = connected_components(close_fingerprints(distinct, max_bits))
+    return distinct.join(labels.withColumnRenamed("node", "print"), "print", "left").select(
+        "print", F.coalesce("root", "print").alias("root")
+    )
+
+
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
     """Give every document (doc_id, text) its fingerprint and the smallest doc_id of its group.
 
@@ -176,18 +185,34 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int
     component_id is null where no member has an id. Other columns are ignored.
     """
     printed = keep(docs.select("doc_id", fingerprint(F.col("text"), shingle_words).alias("print")), "fingerprints")
-    distinct = printed.groupBy("print").agg(F.min("doc_id").alias("first"))
-    labels = connected_components(close_fingerprints(distinct.select("print"), max_bits))
-    rooted = distinct.join(labels.withColumnRenamed("node", "print"), "print", "left").withColumn(
-        "root", F.coalesce("root", "print")
-    )
-    groups = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
-    named = rooted.join(groups, "root").select("print", "component_id")
-    return printed.join(named, "print").select(
+    first = printed.groupBy("print").agg(F.min("doc_id").alias("first"))
+    rooted = keep(_rooted(printed, max_bits).join(first, "print"), "groups")
+    named = rooted.join(rooted.groupBy("root").agg(F.min("first").alias("component_id")), "root")
+    return printed.join(named.select("print", "component_id"), "print").select(
         "doc_id", F.lpad(F.lower(F.hex("print")), 16, "0").alias("fingerprint"), "component_id"
     )
 
 
+def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
+    """Keep one row of each near-duplicate group, the one with the smallest doc_id, with all its columns.
+
+    Of rows that share this id one stays; a group without any id keeps one row too.
+    """
+    text = F.col("text")
+    marked = keep(
+        docs.select(
+            F.struct("*").alias("doc"),
+            F.monotonically_increasing_id().alias("row"),
+            fingerprint(text, shingle_words).alias("print"),
+        ),
+        "fingerprinted",
+    )
+    order = F.struct(F.col("doc.doc_id").isNull(), F.col("doc.doc_id"), F.col("row"))
+    first = marked.groupBy("print").agg(F.min(order).alias("first"))
+    stay = _rooted(marked, max_bits).join(first, "print").groupBy("root").agg(F.min("first").getField("row").alias("row"))
+    return marked.join(stay, "row", "left_semi").select("doc.*")
+
+
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate groups of the ``documents`` table: three-word shingles, at most three bits apart."""
     return near_duplicate_groups(read_table(spark, data_dir, "documents"), shingle_words=3, max_bits=3)

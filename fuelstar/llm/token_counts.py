@@ -73,6 +73,12 @@ class PrefixCounter:
     def count(self, text: str) -> int:
         return len(self.encoding.encode_ordinary(text))
 
+    def whole(self, text: str) -> int:
+        """Tokens of a whole text, special ones included."""
+        parts = self.special.split(text)
+        encode = self.encoding.encode_to_numpy
+        return len(parts) - 1 + sum(len(encode(part, disallowed_special=())) for part in parts)
+
     def _learn(self, pieces: list[str]) -> None:
         """Remember the token counts of every beginning of each piece."""
         long = [piece for piece in pieces if len(piece) > LONG_PIECE]
@@ -238,13 +244,29 @@ def longest_prefix(prefix_tokens: Column, budget: Column | int) -> Column:
     return F.array_max(F.filter(sizes, lambda size: F.get(prefix_tokens, size) <= budget))
 
 
+def token_count(text: Column, tokenizer: str) -> Column:
+    """Column of each text's token count alone, for jobs that need no prefixes; a null text has none."""
+
+    @F.arrow_udf("long")
+    def run(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        counter = _counter(tokenizer)
+        for batch in texts:
+            yield pa.array([counter.whole(text.as_py() or "") for text in batch], pa.int64())
+
+    return run.asNondeterministic()(text)
+
+
+def default_tokenizer() -> str:
+    """``byte_bpe_50k.json`` in the folder that the environment variable TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
 def document_token_counts(spark: SparkSession, data_dir: str, tokenizer: str | None = None, limit: int = 512) -> DataFrame:
     """Token count of every row of ``documents``, and whether it is over ``limit``.
 
-    ``tokenizer`` defaults to ``byte_bpe_50k.json`` in the folder that the environment variable TOKENIZER_DIR names.
+    ``tokenizer`` is the path of a vocabulary file, by default ``default_tokenizer()``.
     """
-    tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    counted = prefix_token_counts(read_table(spark, data_dir, "documents"), tokenizer)
+    counted = prefix_token_counts(read_table(spark, data_dir, "documents"), tokenizer or default_tokenizer())
     return counted.select(
         "doc_id", "n_bytes", F.element_at("prefix_tokens", -1).cast("long").alias("n_tokens")
     ).withColumn("over_limit", F.col("n_tokens") > limit)
