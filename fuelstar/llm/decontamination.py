@@ -142,7 +142,7 @@ def _rare_first(index: DataFrame, phrases: Phrases) -> np.ndarray:
 def _lookup(listed: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where each wanted value stands in a sorted array, and which of them do."""
     if not len(listed):
-        return np.zeros(len(wanted), np.int64), np.zeros(len(wanted), dtype=bool)
+        return np.zeros(wanted.shape, np.int64), np.zeros(wanted.shape, dtype=bool)
     at = np.minimum(np.searchsorted(listed, wanted), len(listed) - 1)
     return at, listed[at] == wanted
 
