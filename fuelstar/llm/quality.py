@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from fuelstar.llm.examples import in_fold, labelled_texts
 from fuelstar.llm.shared import keep
-from fuelstar.llm.words import NOT_BLANK, find_words, lower_ascii, text_slices, word_codes
+from fuelstar.llm.words import NOT_BLANK, SLICE_BYTES, find_words, lower_ascii, text_slices, word_codes
 from fuelstar.sources.tables import read_table
 
 EXAMPLES_PER_CLASS = 3000
@@ -41,7 +41,7 @@ def _passages(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
     A document has a passage for every ``PASSAGE_WORDS`` words; one without words has a single passage of zeros.
     """
-    for data, rows in text_slices(texts):
+    for data, rows in text_slices(texts, SLICE_BYTES // 2):
         starts, ends, bounds = find_words(data, rows, NOT_BLANK)
         counts = np.diff(bounds)
         passages = np.maximum(-(-counts // PASSAGE_WORDS), 1)

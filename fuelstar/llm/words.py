@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 
 # Text is taken in slices of about this many bytes, which bounds a task's memory.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A") : ord("Z") + 1] += 32
