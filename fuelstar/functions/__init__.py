@@ -15,17 +15,3 @@ def evaluate_once(df: DataFrame) -> DataFrame:
     """
     return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
 
-
-def spread(df: DataFrame) -> DataFrame:
-    """Give CPU-heavy row work at least one partition per core.
-
-    A small input can arrive as a single Parquet row group, hence one task. Only
-    then are rows dealt round-robin over the cluster's cores; a large input
-    already has many partitions and is left as it is, so no shuffle is added.
-    """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df

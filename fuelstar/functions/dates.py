@@ -7,14 +7,15 @@ from pyspark.sql import functions as F
 
 from fuelstar.functions.text import strip_ws
 
+ISO_DATE_TEXT = "^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
 # Calendar bounds of the date dimension that fact rows must fall inside.
 CALENDAR_START = "1997-01-04"
 CALENDAR_END = "2028-12-31"
 
 
 def parse_iso_date(text: Column) -> Column:
-    """``yyyy-M-d`` text to a date; month and day may be unpadded. Invalid dates give null."""
-    return F.try_to_date(text, "yyyy-M-d")
+    """``yyyy-M-d`` text to a date; month and day have one or two digits. Invalid dates give null."""
+    return F.when(text.rlike(ISO_DATE_TEXT), F.try_to_date(text, "yyyy-M-d"))
 
 
 def week_end_friday(day: Column) -> Column:

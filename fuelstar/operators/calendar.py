@@ -7,9 +7,6 @@ from pyspark.sql import functions as F
 
 from fuelstar.functions.dates import saturday_week_start
 
-CALENDAR_FIRST_DAY = "1997-01-10"
-YEARS_AHEAD = 2
-
 
 def dim_date(span: DataFrame) -> DataFrame:
     """Expand a one-row ``(first date, last date)`` span into the day-grain calendar.

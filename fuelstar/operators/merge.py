@@ -46,6 +46,13 @@ def upsert(store: DataFrame, batch: DataFrame, keys: Sequence[str] = FACT_KEYS)
     )
 
 
+def only_changes(store: DataFrame, batch: DataFrame, keys: Sequence[str] = FACT_KEYS) -> DataFrame:
+    """The rows of ``batch`` whose key is new in ``store`` or has another value there."""
+    old = store.select(*keys, F.col("value").cast(FACT_VALUE_TYPE).alias("_old"), F.lit(True).alias("_stored"))
+    same = F.col("_stored") & F.col("_old").eqNullSafe(F.col("value").cast(FACT_VALUE_TYPE))
+    return batch.join(old, list(keys), "left").where(~F.coalesce(same, F.lit(False))).drop("_old", "_stored")
+
+
 def classify_changes(store: DataFrame, batch: DataFrame, keys: Sequence[str] = FACT_KEYS) -> DataFrame:
     """One row per batch key: ``insert``, ``update`` or ``unchanged`` (null-safe, numeric comparison)."""
     s = store.select(*keys, F.col("value").alias("old_value"), F.lit(True).alias("_in_store"))

@@ -13,10 +13,21 @@ from pyspark.sql import functions as F
 from fuelstar.functions.text import extract_file_name
 from fuelstar.sources.tables import Tables
 
+# Stands before a number while the body is read as text; a private-use character that no feed sends.
+NUMBER = "\ue000"
 ENVELOPE = "response struct<data: array<string>>"
 PAGE_KEYS = ["request_id", "mode", "series_id", "start_period", "end_period", "page_offset", "page_length", "requested_at", "status"]
 
 
+def _quote_numbers(body: Column) -> Column:
+    """Turn number values into marked strings, because a JSON reader rewrites numbers (7.20 becomes 7.2).
+
+    The pattern steps over whole strings, so text that looks like a field inside a string stays as it is.
+    """
+    marked = F.regexp_replace(body, r'("(?:[^"\\]|\\.)*+"(?:\s*:\s*)?+)(-?[0-9][0-9.eE+\-]*+)?+', "$1\u0001$2\u0001")
+    return F.regexp_replace(F.replace(marked, F.lit("\u0001\u0001"), F.lit("")), "\u0001([^\u0001]*)\u0001", f'"{NUMBER}$1"')
+
+
 def distinct_pages(pages: DataFrame) -> DataFrame:
     """Exact repeated page rows once, with the envelope's ``data`` parsed (null when the body is not an envelope).
 
@@ -26,7 +37,7 @@ def distinct_pages(pages: DataFrame) -> DataFrame:
     grouped = pages.groupBy(*PAGE_KEYS, F.xxhash64("body").alias("_h"), F.length("body").alias("_n")).agg(
         F.any_value("body").alias("body")
     )
-    return grouped.select(*PAGE_KEYS, F.from_json("body", ENVELOPE).getField("response").getField("data").alias("data"))
+    return grouped.select(*PAGE_KEYS, F.from_json(_quote_numbers(F.col("body")), ENVELOPE).getField("response").getField("data").alias("data"))
 
 
 def unwrap_api_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,7 +46,7 @@ def unwrap_api_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     records = pages.select("request_id", "page_offset", "series_id", F.posexplode("data").alias("pos", "rec"))
     return records.select(
         "request_id", "page_offset", F.col("pos").cast("int"), "series_id",
-        F.get_json_object("rec", "$.period").alias("period"), F.get_json_object("rec", "$.value").alias("value"),
+        *[F.replace(F.get_json_object("rec", f"$.{name}"), F.lit(NUMBER), F.lit("")).alias(name) for name in ("period", "value")],
     ).dropDuplicates(["request_id", "page_offset", "pos"])
 
 
@@ -116,12 +127,15 @@ def assemble_extracts(pages: DataFrame) -> DataFrame:
     return judged.select(
         "request_id", "series_id", _name(F.col("mode")).alias("name"),
         F.size("records").cast("int").alias("n_records"),
-        F.concat(F.lit("["), F.array_join("records", ","), F.lit("]")).alias("records"),
+        F.regexp_replace(F.concat(F.lit("["), F.array_join("records", ","), F.lit("]")), f'"{NUMBER}([^"]*)"', "$1").alias("records"),
     )
 
 
 def assemble_backfill_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One landed extract per complete request; written as one JSON array file per extract name."""
+    """One landed extract per complete request; written as one JSON array file per extract name.
+
+    Of several requests with the same name the one with the greatest id, the latest, is landed.
+    """
     from fuelstar.plans.store import store_root
 
     extracts = assemble_extracts(Tables(spark, data_dir).api_pages)
@@ -129,7 +143,8 @@ def assemble_backfill_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     # The extracts table is written once; the landed files are written from it.
     extracts.write.mode("overwrite").parquet(f"{root}/extracts")
     written = spark.read.parquet(f"{root}/extracts")
-    written.select("name", "records").write.mode("overwrite").partitionBy("name").text(f"{root}/landed")
+    newest = written.groupBy("name").agg(F.max_by("records", "request_id").alias("records"))
+    newest.write.mode("overwrite").partitionBy("name").text(f"{root}/landed")
     return written
 
 

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fuelstar.operators.calendar import CALENDAR_FIRST_DAY, YEARS_AHEAD, dim_date
+from fuelstar.functions.dates import CALENDAR_END, CALENDAR_START
+from fuelstar.operators.calendar import dim_date
 from fuelstar.sources.tables import Tables
 
 
@@ -51,11 +52,12 @@ select cast(top + row_number() over (order by region_code) as integer), region_c
 """
 
 
+def calendar(spark: SparkSession) -> DataFrame:
+    """The date dimension over exactly the days that the loads accept."""
+    return dim_date(spark.range(1).select(*[F.lit(day).cast("date").alias(name) for day, name in ((CALENDAR_START, "first"), (CALENDAR_END, "last"))]))
+
+
 def build_dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The calendar from its first day to two years past the newest stored period."""
-    newest = Tables(spark, data_dir).observations.agg(F.max("period").alias("as_of"))
-    span = newest.select(
-        F.lit(CALENDAR_FIRST_DAY).cast("date").alias("first"),
-        F.add_months("as_of", 12 * YEARS_AHEAD).alias("last"),
-    )
-    return dim_date(span)
+    """The stored days' calendar: every day that a fact row can have, with what the store has of each."""
+    stored = Tables(spark, data_dir).observations.groupBy(F.col("period").alias("date")).agg(F.count("*").alias("n_facts"))
+    return calendar(spark).join(stored, "date", "left").fillna(0, ["n_facts"])

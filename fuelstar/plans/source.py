@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pyspark import cloudpickle
@@ -14,6 +14,12 @@ from fuelstar.sources.paged_api import PagedSeriesSource
 from fuelstar.sources.tables import Tables
 
 
+def whole_series(read: DataFrame) -> DataFrame:
+    """Drop every series of which any slice failed."""
+    failed = F.max(F.col("pos").isNull()).over(Window.partitionBy("series_id"))
+    return read.withColumn("_failed", failed).where(~F.col("_failed")).drop("_failed")
+
+
 def paged_series_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read every backfill request of the recorded API pages in parallel slices, page by page.
 
@@ -34,7 +40,7 @@ def paged_series_source(spark: SparkSession, data_dir: str) -> DataFrame:
         .collect()
     )
     payload = json.dumps([r.asDict() for r in requests])
-    return (
+    return whole_series(
         spark.read.format("paged_series")
         .option("requests", payload)
         .option("recorded", f"{data_dir.rstrip('/')}/api_pages.parquet")

@@ -52,6 +52,15 @@ class FactStore:
     def ledger_log(self) -> BatchLog:
         return BatchLog(self.spark, f"{self.root}/ledger")
 
+    @property
+    def published_log(self) -> BatchLog:
+        """Marks of what the newest fact snapshots already cover."""
+        return BatchLog(self.spark, f"{self.root}/published")
+
+    @property
+    def calendar(self) -> VersionedTable:
+        return VersionedTable(self.spark, f"{self.root}/calendar")
+
     def rejects_log(self, source: str) -> BatchLog:
         return BatchLog(self.spark, f"{self.root}/rejects/source={source}")
 

@@ -23,10 +23,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fuelstar.functions import evaluate_once, spread
+from fuelstar.functions import evaluate_once
+from fuelstar.functions.dates import ISO_DATE_TEXT
 from fuelstar.functions.numbers import DECIMAL_TEXT
 
-RECORDS_TYPE = "array<map<string,variant>>"
+RECORDS_TYPE = "map<string,array<map<string,variant>>>"
 VALUE_TYPE = "decimal(18,6)"
 MAX_MAGNITUDE = "1000000000000"
 
@@ -51,11 +52,13 @@ _VALUE_BLANK = f"(o.value_text is null or o.value_text = '' and o.value_type = '
 
 _CANDIDATES = f"filter(objects, o -> o.has_period and not {_PERIOD_BLANK})"
 
+_PERIOD_DATE = f"case when o.period_text rlike '{ISO_DATE_TEXT}' then try_to_date(o.period_text, 'yyyy-M-d') end"
+
 _KEPT = f"""
 transform(
     filter(objects, o -> o.has_period and not {_PERIOD_BLANK} and o.has_value and not {_VALUE_BLANK}),
     o -> named_struct(
-        'period', try_to_date(o.period_text, 'yyyy-M-d'),
+        'period', {_PERIOD_DATE},
         'value', case
             when {_IS_NUMBER} then o.value_number
             when o.value_type = 'STRING' and o.value_text rlike '{DECIMAL_TEXT}'
@@ -75,6 +78,17 @@ end
 """
 
 
+def _parse_objects():
+    """The body's array of objects, or null.
+
+    A JSON reader stops at the end of the first value and ignores what follows.
+    Read as the only field of an object, a body with anything after its array fails.
+    """
+    wrapped = F.concat(F.lit('{"records":'), F.col("body"), F.lit("}"))
+    fields = F.from_json(wrapped, RECORDS_TYPE, {"allowSingleQuotes": "false"})
+    return F.when(F.size(fields) == 1, fields["records"])
+
+
 def judge_extracts(extracts: DataFrame) -> DataFrame:
     """One row per landed file: its columns (without the body), ``reason`` and ``records``.
 
@@ -83,7 +97,7 @@ def judge_extracts(extracts: DataFrame) -> DataFrame:
     rejected files, so nothing downstream can use their rows by mistake.
     """
     keep = [c for c in extracts.columns if c != "body"]
-    parsed = spread(extracts).select(*keep, F.from_json("body", RECORDS_TYPE).alias("objs"))
+    parsed = evaluate_once(extracts.select(*keep, _parse_objects().alias("objs")))
     with_objects = parsed.select(*keep, "objs", F.expr(_OBJECTS).alias("objects"))
     with_kept = evaluate_once(with_objects.select(*keep, "objs", "objects", F.expr(_KEPT).alias("kept")))
     judged = evaluate_once(with_kept.select(*keep, F.expr(_REASON).alias("reason"), "kept"))
@@ -105,14 +119,14 @@ def candidate_periods(extracts: DataFrame) -> DataFrame:
     Rows are ``(path, period)``; an unparseable period gives a null date. Used to
     find primary-key violations within a file.
     """
-    parsed = extracts.select("path", F.from_json("body", RECORDS_TYPE).alias("objs"))
+    parsed = evaluate_once(extracts.select("path", _parse_objects().alias("objs")))
     valid = parsed.where(F.expr("objs is not null and not exists(objs, m -> m is null)"))
     objects = valid.select("path", F.expr(_OBJECTS).alias("objects"))
     kept = objects.select(
         "path",
         F.expr(
             f"transform(filter(objects, o -> o.has_period and not {_PERIOD_BLANK} and o.has_value and not {_VALUE_BLANK}),"
-            " o -> try_to_date(o.period_text, 'yyyy-M-d'))"
+            f" o -> {_PERIOD_DATE})"
         ).alias("periods"),
     )
     return kept.select("path", F.explode("periods").alias("period"))

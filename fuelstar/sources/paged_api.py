@@ -4,7 +4,8 @@ Each requested (series, start, end) slice is one input partition, so many
 series download in parallel on the executors. A partition asks its fetch
 function for pages at offsets 0, L, 2L, ... and stops at the first page whose
 ``response.data`` is empty. Any failed page (non-200 status or unreadable
-body) discards that whole slice: nothing of it is returned.
+body) discards that whole slice: it gives a single row without ``pos``, by which
+``whole_series`` drops the other slices of the same series too.
 
 The fetch function is named by the ``fetcher`` option as ``module:attribute``
 and must be importable on the executors; without the option the reader
@@ -21,7 +22,6 @@ from collections.abc import Iterator
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 SCHEMA = "series_id string, start_period string, end_period string, page_offset int, pos int, period string, value string"
-MAX_PAGES = 100_000
 
 
 class SliceRequest(InputPartition):
@@ -54,26 +54,29 @@ class PagedSeriesReader(DataSourceReader):
             fetch = getattr(importlib.import_module(module), attr)
         else:
             fetch = recorded_pages
+        failed = iter([(partition.series_id, partition.start, partition.end, None, None, None, None)])
         rows: list[tuple] = []
-        offset = 0
-        for _ in range(MAX_PAGES):
+        offset, previous = 0, None
+        while True:
             status, body = fetch(self.options, partition.series_id, partition.start, partition.end, offset, partition.length)
             if status != 200 or body is None:
-                return iter(())
+                return failed
             try:
                 data = json.loads(body)["response"]["data"]
             except (ValueError, KeyError, TypeError):
-                return iter(())
+                return failed
             if not isinstance(data, list):
-                return iter(())
+                return failed
             if not data:
                 return iter(rows)
+            if data == previous:
+                raise RuntimeError(f"{partition.series_id}: the page at {offset} repeats the one before it")
+            previous = data
             for pos, record in enumerate(data):
                 record = record if isinstance(record, dict) else {}
                 rows.append((partition.series_id, partition.start, partition.end, offset, pos,
                              _text(record.get("period")), _text(record.get("value"))))
             offset += partition.length
-        return iter(())
 
 
 class PagedSeriesSource(DataSource):

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fuelstar.functions import evaluate_once, spread
+from fuelstar.functions import evaluate_once
 from fuelstar.functions.dates import parse_report_date
 from fuelstar.functions.numbers import half_even_ratio, is_decimal_text
 from fuelstar.functions.text import clean_line, fixed_width, split_lines, strip_ws
@@ -96,7 +96,7 @@ def _read(reports: DataFrame) -> DataFrame:
     Exact repeated downloads give identical rows; callers dedup their own outputs.
     """
     keys = ["url", "fetched_at", "product", "name"]
-    base = spread(reports.where(F.col("status") == 200)).select(
+    base = reports.where(F.col("status") == 200).select(
         *keys,
         F.col("body").isNotNull().alias("has_body"),
         F.coalesce(F.col("body"), F.lit("")).alias("body"),

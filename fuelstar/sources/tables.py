@@ -122,6 +122,9 @@ class BatchLog:
     def write(self, df: DataFrame, batch_id: str) -> None:
         df.write.mode("overwrite").parquet(f"{self.root}/batch={batch_id}")
 
+    def has(self, batch_id: str) -> bool:
+        return path_exists(self.spark, f"{self.root}/batch={batch_id}/_SUCCESS")
+
     def read(self) -> DataFrame | None:
         done = [
             f"{self.root}/{name}"

@@ -98,12 +98,17 @@ def stream_load_series(spark: SparkSession, data_dir: str, files_per_batch: int
 
 
 def _publish_facts(store: FactStore, winners: NewestWins, t: Tables, as_batch) -> DataFrame:
-    """Compact the winners and write one fact snapshot for the run (skipped when nothing changed)."""
-    before = winners.through()
+    """Compact the winners and write one fact snapshot, unless one with the same winners was finished before.
+
+    The epoch that a snapshot covers is recorded after it is written, so a run
+    that stopped anywhere in between is made up for by the next one.
+    """
     winners.compact()
     current = winners.read()
-    if current is not None and (winners.through() != before or store.facts.latest_version() is None):
+    covered = f"epoch-{winners.through()}"
+    if current is not None and not store.published_log.has(covered):
         store.facts.write(upsert(t.observations.select(*FACT_COLUMNS), as_batch(current)))
+        store.published_log.write(store.spark.range(1), covered)
     return store.current_facts()
 
 

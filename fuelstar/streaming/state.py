@@ -3,13 +3,15 @@
 A micro-batch writes only its own rows, into ``batch=<epoch>`` (replacing that
 folder on a replay), so a batch costs time in proportion to its size, not to
 the state. At the end of a run the state is compacted into
-``snapshot/through=<epoch>``; readers take the newest complete snapshot and the
+``snapshot/through=<epoch>-<attempt>``, a new folder each time, so one left half
+written by a stopped run is never in the way; readers take the newest complete snapshot and the
 batch folders after it, and resolve each key to the row greatest by ``order``.
 """
 
 from __future__ import annotations
 
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,7 +19,7 @@ from fuelstar.operators.merge import latest_per_key
 from fuelstar.sources.tables import list_children, path_exists
 
 _BATCH = re.compile(r"^batch=(\d+)$")
-_SNAPSHOT = re.compile(r"^through=(\d+)$")
+_SNAPSHOT = re.compile(r"^through=(\d+)-\w+$")
 
 
 class NewestWins:
@@ -31,12 +33,12 @@ class NewestWins:
         return path_exists(self.spark, f"{folder}/_SUCCESS")
 
     def _snapshot(self) -> tuple[int, str | None]:
-        best = -1
+        best, folder = -1, None
         for name in list_children(self.spark, f"{self.root}/snapshot"):
             m = _SNAPSHOT.match(name)
             if m and self._complete(f"{self.root}/snapshot/{name}"):
-                best = max(best, int(m.group(1)))
-        return best, (f"{self.root}/snapshot/through={best:012d}" if best >= 0 else None)
+                best, folder = max((best, folder or ""), (int(m.group(1)), f"{self.root}/snapshot/{name}"))
+        return best, folder
 
     def _batches_after(self, epoch: int) -> list[tuple[int, str]]:
         out = []
@@ -66,4 +68,4 @@ class NewestWins:
         if not newer:
             return
         current = self.read()
-        current.write.mode("errorifexists").parquet(f"{self.root}/snapshot/through={newer[-1][0]:012d}")
+        current.write.mode("errorifexists").parquet(f"{self.root}/snapshot/through={newer[-1][0]:012d}-{uuid.uuid4().hex}")

@@ -3,6 +3,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from fuelstar.operators.merge import upsert
 from fuelstar.operators.weighting import Weights
 from fuelstar.plans import loads
 from fuelstar.plans.loads import commit, report_load, series_load
@@ -39,8 +40,8 @@ def _fixture(spark):
 
 def test_series_load_rules(spark):
     catalog, regions, store, extracts, ledger = _fixture(spark)
-    step = series_load(store, ledger, extracts, catalog, regions, "price")
-    facts = {(r.series_id, r.period.day): (r.value, r.region_key) for r in step.facts.collect()}
+    step = series_load(ledger, extracts, catalog, regions, "price")
+    facts = {(r.series_id, r.period.day): (r.value, r.region_key) for r in upsert(store, step.winners).collect()}
     assert facts == {
         ("P", 2): (Decimal("2.6"), 2),
         ("P", 3): (Decimal("2.8"), 2),
@@ -58,7 +59,7 @@ def test_load_twice_changes_nothing(spark, scratch):
     store = FactStore(spark, t, f"{scratch}/store")
 
     def run():
-        step = series_load(store.current_facts(), store.current_ledger(), t.landed_extracts, t.series_catalog,
+        step = series_load(store.current_ledger(), t.landed_extracts, t.series_catalog,
                            store.current_regions(), "price")
         batch = batch_id(step.candidates, "price")
         if batch is not None:
@@ -76,14 +77,14 @@ def test_replay_after_crash_before_ledger(spark, scratch):
     folder = data_dir("sf0.01")
     t = Tables(spark, folder)
     store = FactStore(spark, t, f"{scratch}/store")
-    step = series_load(store.current_facts(), store.current_ledger(), t.landed_extracts, t.series_catalog,
+    step = series_load(store.current_ledger(), t.landed_extracts, t.series_catalog,
                        store.current_regions(), "price")
     batch = batch_id(step.candidates, "price")
     # Stop after the rejects and facts are written, before the ledger.
     store.rejects_log("price").write(step.rejects, batch)
-    store.facts.write(step.facts)
+    store.facts.write(upsert(store.current_facts(), step.winners))
     crashed = sorted(store.current_facts().collect())
-    replay = series_load(store.current_facts(), store.current_ledger(), t.landed_extracts, t.series_catalog,
+    replay = series_load(store.current_ledger(), t.landed_extracts, t.series_catalog,
                          store.current_regions(), "price")
     assert batch_id(replay.candidates, "price") == batch
     commit(store, [("price", replay)], batch)
@@ -112,11 +113,10 @@ def test_report_load_null_hides_older_value(spark):
     )
     catalog = spark.createDataFrame([("HDD-E", "heating", "weekly", "E")], CATALOG)
     regions = spark.createDataFrame([(1, "East", "E")], REGIONS)
-    store = spark.createDataFrame([], STORE)
     ledger = spark.createDataFrame([], "source string, path string")
-    batch = report_load(store, ledger, reports, weights, catalog, regions, "heating").facts.collect()
+    batch = report_load(ledger, reports, weights, catalog, regions, "heating").winners.collect()
     assert batch == []
-    stream_rule = report_load(store, ledger, reports, weights, catalog, regions, "heating", null_hides=False).facts.collect()
+    stream_rule = report_load(ledger, reports, weights, catalog, regions, "heating", null_hides=False).winners.collect()
     assert [(r.series_id, r.period, r.value) for r in stream_rule] == [("HDD-E", dt.date(2024, 1, 5), Decimal("120"))]
 
 
@@ -188,3 +188,16 @@ def test_refresh_matches_the_four_loads(spark):
     # A second run finds nothing new.
     again = {(r.series_id, r.period): (r.region_key, r.value) for r in loads.refresh_star_schema(spark, folder).collect()}
     assert again == refreshed
+
+
+def test_storage_load_equals_plain_python(spark):
+    """The smallest scales hold no storage files, so this runs on the largest."""
+    from fractions import Fraction
+
+    folder = data_dir("sf0.1")
+    assert Tables(spark, folder).landed_extracts.where("source = 'storage'").count() > 0
+    got = {
+        (r.series_id, r.period): (r.region_key, None if r.value is None else Fraction(str(r.value)))
+        for r in loads.load_storage_fact(spark, folder).collect()
+    }
+    assert got == _plain_series_load(spark, folder, "storage")
