@@ -27,7 +27,7 @@ def _series(t: Tables, *sources: str, frequency: str | None = None) -> DataFrame
     return cat.select("series_id", "region_code", "source", "frequency")
 
 
-def _values(t: Tables, *sources: str, frequency: str | None = None) -> DataFrame:
+def series_values(t: Tables, *sources: str, frequency: str | None = None) -> DataFrame:
     """Non-null observations of the catalog series of ``sources``, with their catalog columns."""
     return t.observations.where(F.col("value").isNotNull()).join(_series(t, *sources, frequency=frequency), "series_id")
 
@@ -102,7 +102,7 @@ from l
 
 def energy_panel(t: Tables) -> DataFrame:
     """Storage level and change, regional HDD and benchmark weekly price per storage series and Friday."""
-    storage = _values(t, "storage")
+    storage = series_values(t, "storage")
     w = Window.partitionBy("series_id").orderBy("period")
     levels = storage.select(
         "series_id", "region_code", "period", F.col("value").alias("level"),
@@ -150,7 +150,7 @@ where dayofweek(s.period) = 5
 
 def storage_weekly_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each storage level minus the previous stored level, with the day gap between them."""
-    rows = _values(Tables(spark, data_dir), "storage")
+    rows = series_values(Tables(spark, data_dir), "storage")
     w = Window.partitionBy("series_id").orderBy("period")
     return rows.select(
         "series_id", "period", "value",
@@ -238,7 +238,7 @@ LAGS = (0, 1, 2, 3, 4)
 def draw_price_lag_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlation of each region's HDD with the benchmark's weekly price change 0 to 4 weeks later."""
     t = Tables(spark, data_dir)
-    hdd = _values(t, "heating").select("region_code", "period", F.col("value").cast("double").alias("hdd"))
+    hdd = series_values(t, "heating").select("region_code", "period", F.col("value").cast("double").alias("hdd"))
     lagged = hdd.select("region_code", "period", "hdd", F.explode(F.array(*[F.lit(k) for k in LAGS])).alias("lag_weeks"))
     moves = weekly_price_changes(t).where(
         (F.col("series_id") == BENCHMARK_SERIES) & F.col("change").isNotNull()
@@ -262,7 +262,7 @@ def draw_price_lag_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _degree_days(t: Tables) -> DataFrame:
-    return _values(t, "heating", "cooling").withColumn("week_of_year", week_of_year(F.col("period")))
+    return series_values(t, "heating", "cooling").withColumn("week_of_year", week_of_year(F.col("period")))
 
 
 def degree_day_normals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -321,7 +321,7 @@ from s
 
 def storage_vs_five_year_average(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each storage level against the same week's average over the five previous calendar years."""
-    rows = _values(Tables(spark, data_dir), "storage").select(
+    rows = series_values(Tables(spark, data_dir), "storage").select(
         "series_id", "period", "value", week_of_year(F.col("period")).alias("woy"), F.year("period").alias("year")
     )
     frame = Window.partitionBy("series_id", "woy").orderBy("year").rangeBetween(-5, -1)
@@ -360,7 +360,7 @@ from r join a using (series_id, period)
 
 def price_rolling_volatility(spark: SparkSession, data_dir: str, window: int = 20) -> DataFrame:
     """Twenty-day rolling volatility of each daily price series from daily log returns."""
-    rows = _values(Tables(spark, data_dir), "price", frequency="daily").where(F.col("value") > 0)
+    rows = series_values(Tables(spark, data_dir), "price", frequency="daily").where(F.col("value") > 0)
     order = Window.partitionBy("series_id").orderBy("period")
     rets = rows.select(
         "series_id", "period", F.ln(F.col("value").cast("double") / F.lag("value").over(order).cast("double")).alias("ret")
@@ -386,7 +386,7 @@ select series_id, period, ret, vol_20, vol_20 * sqrt(252) as annualised from v
 
 def monthly_price_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly open, high, low, close, mean and count of every price series."""
-    rows = _values(Tables(spark, data_dir), "price")
+    rows = series_values(Tables(spark, data_dir), "price")
     return rows.groupBy("series_id", F.trunc("period", "month").alias("month")).agg(
         F.min_by("value", "period").alias("first_value"),
         F.max_by("value", "period").alias("last_value"),
@@ -410,7 +410,7 @@ group by 1, 2
 
 def price_spike_days(spark: SparkSession, data_dir: str, threshold: float = 10.0) -> DataFrame:
     """Days on which a price series moved more than ``threshold`` percent from its previous stored value."""
-    rows = _values(Tables(spark, data_dir), "price")
+    rows = series_values(Tables(spark, data_dir), "price")
     order = Window.partitionBy("series_id").orderBy("period")
     prev = rows.select(
         "series_id", "period", "value", F.lag("period").over(order).alias("prev_period"),
@@ -439,7 +439,7 @@ select * from q where abs(pct_change) > 10
 
 def approx_price_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10000) -> DataFrame:
     """Approximate yearly median and 90th percentile of every price series (rank error 1/accuracy)."""
-    rows = _values(Tables(spark, data_dir), "price")
+    rows = series_values(Tables(spark, data_dir), "price")
     q = rows.groupBy("series_id", F.year("period").alias("year")).agg(
         F.count(F.lit(1)).alias("n"), F.percentile_approx("value", [0.5, 0.9], accuracy).alias("q")
     )
@@ -461,7 +461,7 @@ def _heating_season(day: Column) -> Column:
 def heating_season_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per region and heating season: total HDD, the peak week and the benchmark's mean price."""
     t = Tables(spark, data_dir)
-    hdd = _values(t, "heating").withColumn("season", _heating_season(F.col("period"))).where(F.col("season").isNotNull())
+    hdd = series_values(t, "heating").withColumn("season", _heating_season(F.col("period"))).where(F.col("season").isNotNull())
     seasons = hdd.groupBy("region_code", "season").agg(
         F.count(F.lit(1)).cast("int").alias("weeks"),
         F.sum("value").cast("decimal(28,6)").alias("total_hdd"),
@@ -498,7 +498,7 @@ from s left join p using (season)
 
 def coldest_weeks_top10(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` highest heating degree-day weeks of every heating series (ties: earlier period first)."""
-    rows = _values(Tables(spark, data_dir), "heating")
+    rows = series_values(Tables(spark, data_dir), "heating")
     rank = F.row_number().over(Window.partitionBy("series_id").orderBy(F.desc("value"), F.asc("period")))
     return rows.select("series_id", rank.alias("rank"), "period", "value").where(F.col("rank") <= k).select(
         "series_id", F.col("rank").cast("int"), "period", "value"
@@ -516,7 +516,7 @@ select series_id, cast(rank as integer) as rank, period, value from (
 
 def cumulative_season_hdd(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running HDD total of each heating series since July 1 of its heating year."""
-    rows = _values(Tables(spark, data_dir), "heating")
+    rows = series_values(Tables(spark, data_dir), "heating")
     start_year = F.when(F.month("period") >= 7, F.year("period")).otherwise(F.year("period") - 1)
     with_start = rows.withColumn("season_start", F.make_date(start_year, F.lit(7), F.lit(1)))
     frame = Window.partitionBy("series_id", "season_start").orderBy("period").rowsBetween(Window.unboundedPreceding, 0)
@@ -541,7 +541,7 @@ from h
 def degree_days_year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each degree-day week against the same series 364 days earlier."""
     t = Tables(spark, data_dir)
-    rows = _values(t, "heating", "cooling").select("series_id", "period", "value")
+    rows = series_values(t, "heating", "cooling").select("series_id", "period", "value")
     prior = t.observations.select(
         "series_id", F.date_add("period", 364).alias("period"), F.col("value").alias("prior_value")
     )

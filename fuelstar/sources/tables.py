@@ -26,6 +26,8 @@ RAW_TABLES = (
     "report_files",
     "listing_pages",
     "file_ledger",
+    "storage_members",
+    "storage_files",
 )
 
 
