@@ -11,7 +11,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fuelstar.functions.text import extract_file_name
-from fuelstar.sources.tables import Tables
+from fuelstar.operators.constraints import judge_file_constraints
+from fuelstar.operators.merge import FACT_KEYS, latest_per_key, only_changes, upsert
+from fuelstar.plans.store import FactStore, store_root
+from fuelstar.sources.extracts import accepted_records, judge_extracts
+from fuelstar.sources.tables import Tables, VersionedTable
 
 # Stands before a number while the body is read as text; a private-use character that no feed sends.
 NUMBER = "\ue000"
@@ -69,8 +73,9 @@ def judge_requests(pages: DataFrame) -> DataFrame:
         F.first("page_length").alias("page_length"),
         F.min(ok).alias("ok"),
         F.max(F.col("status") != 200).alias("failed"),
+        F.max("requested_at").alias("requested_at"),
         F.min_by("status", F.when(F.col("status") != 200, F.lit(0)).otherwise(F.lit(1))).alias("status"),
-        F.max_by("data", F.struct(ok, F.col("requested_at"))).alias("data"),
+        F.max_by("data", F.struct(ok, p["requested_at"])).alias("data"),
     )
     empty = F.col("ok") & (F.size("data") == 0)
     per = per_offset.groupBy("request_id").agg(
@@ -81,6 +86,7 @@ def judge_requests(pages: DataFrame) -> DataFrame:
         F.first("page_length").alias("page_length"),
         F.min_by("status", F.when(F.col("failed"), F.col("page_offset"))).alias("first_bad_status"),
         F.max("failed").alias("http_error"),
+        F.max("requested_at").alias("modified"),
         F.min("ok").alias("all_ok"),
         F.min(F.when(empty, F.col("page_offset"))).alias("end_offset"),
         F.count(F.lit(1)).alias("pages"),
@@ -114,6 +120,7 @@ def judge_requests(pages: DataFrame) -> DataFrame:
         reason.alias("reason"),
         F.when(F.col("http_error"), F.col("first_bad_status")).alias("first_bad_status"),
         F.col("pages").cast("int").alias("pages"),
+        "modified",
         records.alias("records"),
     )
 
@@ -123,28 +130,75 @@ def _name(mode: Column) -> Column:
 
 
 def assemble_extracts(pages: DataFrame) -> DataFrame:
+    """One extract per complete request: its records as the text of one JSON array, named by series and dates."""
     judged = judge_requests(pages).where(F.col("reason").isNull())
     return judged.select(
         "request_id", "series_id", _name(F.col("mode")).alias("name"),
         F.size("records").cast("int").alias("n_records"),
         F.regexp_replace(F.concat(F.lit("["), F.array_join("records", ","), F.lit("]")), f'"{NUMBER}([^"]*)"', "$1").alias("records"),
+        "modified",
     )
 
 
+def land_extracts(extracts: DataFrame, root: str, newest_by: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Write the extracts as a table, and as one JSON file per name the one that is greatest by ``newest_by``.
+
+    Returns the table of all extracts and that of the landed ones, both read back.
+    """
+    spark = extracts.sparkSession
+    extracts.write.mode("overwrite").parquet(f"{root}/extracts")
+    written = spark.read.parquet(f"{root}/extracts")
+    newest = latest_per_key(written, ["name"], newest_by, ["series_id", "modified", "records"])
+    newest.write.mode("overwrite").parquet(f"{root}/newest")
+    landed = spark.read.parquet(f"{root}/newest")
+    landed.select("name", "records").write.mode("overwrite").partitionBy("name").text(f"{root}/landed")
+    return written, landed
+
+
 def assemble_backfill_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One landed extract per complete request; written as one JSON array file per extract name.
 
     Of several requests with the same name the one with the greatest id, the latest, is landed.
     """
-    from fuelstar.plans.store import store_root
-
-    extracts = assemble_extracts(Tables(spark, data_dir).api_pages)
     root = store_root(spark, "assemble_backfill_extracts", data_dir)
-    # The extracts table is written once; the landed files are written from it.
-    extracts.write.mode("overwrite").parquet(f"{root}/extracts")
-    written = spark.read.parquet(f"{root}/extracts")
-    newest = written.groupBy("name").agg(F.max_by("records", "request_id").alias("records"))
-    newest.write.mode("overwrite").partitionBy("name").text(f"{root}/landed")
+    written, _ = land_extracts(assemble_extracts(Tables(spark, data_dir).api_pages), root, ["request_id"])
+    return written.drop("modified")
+
+
+def load_api_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the complete API responses as files, load them, and return only the values that changed the fact store.
+
+    Files are judged like any landed file; rejected ones are listed with a reason.
+    A new snapshot of the facts is written only if a value changed, so a second
+    run over the same responses returns nothing.
+    """
+    t = Tables(spark, data_dir)
+    store = FactStore(spark, t, store_root(spark, "load_api_responses", data_dir))
+    _, landed = land_extracts(assemble_extracts(t.api_pages), store.root, ["modified", "request_id"])
+    fetched = t.series_catalog.where(F.col("source").isin("price", "storage")).select("series_id", "source")
+    files = landed.withColumnsRenamed({"name": "path", "records": "body"})
+    judged = judge_file_constraints(judge_extracts(files).join(fetched, "series_id"), t.series_catalog, t.region_seed).persist()
+    store.rejects_log("api").write(
+        judged.where(F.col("load_reason").isNotNull()).select("source", "path", F.col("load_reason").alias("reason")), "latest"
+    )
+    accepted = judged.where(F.col("load_reason").isNull())
+    records = accepted_records(accepted, "series_id", "region_key", "modified", "path")
+    winners = latest_per_key(records, FACT_KEYS, ["modified", "path"], ["value", "region_key"])
+
+    facts = store.current_facts()
+    old = facts.select(*FACT_KEYS, F.col("region_key").alias("old_region"), F.col("value").alias("old_value"), F.lit(True).alias("stored"))
+    changes = only_changes(facts, winners).join(old, FACT_KEYS, "left").select(
+        *FACT_KEYS,
+        F.when(F.col("stored"), F.col("old_region")).otherwise(F.col("region_key")).cast("int").alias("region_key"),
+        F.when(F.col("stored"), "update").otherwise("insert").alias("change"),
+        "old_value",
+        F.col("value").alias("new_value"),
+    )
+    log = VersionedTable(spark, f"{store.root}/changes")
+    written = log.read(log.write(changes))
+    judged.unpersist()
+    if not written.isEmpty():
+        store.facts.write(upsert(facts, written.withColumnRenamed("new_value", "value")))
     return written
 
 

@@ -77,8 +77,8 @@ def stream_load_series(spark: SparkSession, data_dir: str, files_per_batch: int
     regions = t.region_seed
 
     def sink(batch: DataFrame, epoch: int) -> None:
-        fresh = unprocessed(batch.where(F.col("source").isin("price", "storage")), base_ledger)
-        judged = judge_file_constraints(judge_extracts(fresh), t.series_catalog, regions).persist()
+        fresh = unprocessed(judge_extracts(batch.where(F.col("source").isin("price", "storage"))), base_ledger)
+        judged = judge_file_constraints(fresh, t.series_catalog, regions).persist()
         records = judged.where(F.col("load_reason").isNull()).select(
             "series_id", "region_key", "modified", "path", F.explode("records").alias("r")
         ).select("series_id", "r.period", "r.value", "region_key", "modified", "path")
@@ -135,14 +135,10 @@ def stream_load_reports(spark: SparkSession, data_dir: str, files_per_batch: int
 
     def sink(batch: DataFrame, epoch: int) -> None:
         ok = batch.where(F.col("status") == 200)
-        keys = ok.select(F.col("product").alias("source"), F.col("url").alias("path"))
+        measured = parse_reports(ok, weights).select("product", "url", "fetched_at", "week_end", "regions", "reason")
         # The ledger key is (product, url): a URL can be listed under both products.
-        fresh = ok.join(
-            unprocessed(keys, base_ledger).select(F.col("source").alias("product"), F.col("path").alias("url")).distinct(),
-            ["product", "url"],
-            "left_semi",
-        )
-        parsed = parse_reports(fresh, weights).persist()
+        processed = base_ledger.select(F.col("source").alias("product"), F.col("path").alias("url"))
+        parsed = measured.join(processed, ["product", "url"], "left_anti").persist()
         means = parsed.where(F.col("reason").isNull()).select(
             "product", "url", "fetched_at", "week_end", F.explode("regions").alias("g")
         ).select("product", "url", "fetched_at", F.col("week_end").alias("period"), "g.region_code", "g.mean")
@@ -155,7 +151,7 @@ def stream_load_reports(spark: SparkSession, data_dir: str, files_per_batch: int
         store.rejects_log("reports").write(rejected, f"epoch-{epoch}")
         winners.add(latest_per_key(valued, FACT_KEYS, ["fetched_at", "url"], ["mean", "region_key", "fetched_at", "url"]), epoch)
         flagged = rejected.select("source", "path", F.lit(True).alias("_bad")).distinct()
-        ledger = fresh.select(F.col("product").alias("source"), F.col("url").alias("path")).distinct().join(
+        ledger = parsed.select(F.col("product").alias("source"), F.col("url").alias("path")).distinct().join(
             flagged, ["source", "path"], "left"
         ).select("source", "path", F.when(F.col("_bad"), "rejected").otherwise("loaded").alias("status"))
         store.ledger_log.write(ledger, f"epoch-{epoch}")

@@ -4,7 +4,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from fuelstar.operators.merge import upsert
-from fuelstar.operators.weighting import Weights
+from fuelstar.operators.weighting import Weights, load_weights
 from fuelstar.plans import loads
 from fuelstar.plans.loads import commit, report_load, series_load
 from fuelstar.plans.store import FactStore, batch_id
@@ -201,3 +201,23 @@ def test_storage_load_equals_plain_python(spark):
         for r in loads.load_storage_fact(spark, folder).collect()
     }
     assert got == _plain_series_load(spark, folder, "storage")
+
+
+def test_loads_shuffle_no_bodies(spark):
+    t = Tables(spark, data_dir("sf0.01"))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for step in (
+            series_load(t.file_ledger, t.landed_extracts, t.series_catalog, t.region_seed, "price"),
+            report_load(t.file_ledger, t.report_files, load_weights(t.area_weights), t.series_catalog, t.region_seed, "heating"),
+        ):
+            step.release()
+            for rows in (step.judged, step.winners, step.ledger):
+                plan = rows.select("*")._jdf.queryExecution().explainString(
+                    spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+                )
+                exchanges = [node for node in plan.split("\n\n") if ") Exchange" in node and "Input" in node]
+                assert exchanges and not any("body#" in node or "section#" in node for node in exchanges)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
