@@ -19,8 +19,8 @@ def strip_ws(text: Column) -> Column:
 
 
 def split_lines(body: Column) -> Column:
-    """A body split at CRLF, CR or LF, in file order."""
-    return F.split(body, LINE_BREAK, -1)
+    """The lines of a text, ended by CRLF, CR or LF; a line break at the very end starts no further line."""
+    return F.split(F.regexp_replace(body, r"(?:\r\n|\r|\n)\z", ""), LINE_BREAK, -1)
 
 
 def clean_line(line: Column) -> Column:

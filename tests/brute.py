@@ -74,7 +74,7 @@ def judge_extract(body: str):
 
 
 def clean_lines(body: str) -> list[str]:
-    return [re.sub(r"[ \t]+$", "", line.replace("\x0c", "")) for line in re.split(r"\r\n|\r|\n", body)]
+    return [re.sub(r"[ \t]+$", "", line.replace("\x0c", "")) for line in re.split(r"\r\n|\r|\n", re.sub(r"(\r\n|\r|\n)\Z", "", body))]
 
 
 def strip(s: str) -> str:
