@@ -194,16 +194,18 @@ class _Segment:
             for part in np.split(by_list, cuts) if len(rows) else []:
                 own, mine = self.places[first[part[0]] : last[part[0]]], rows[part]
                 target = start[mine] + offset[mine]
-                at = np.searchsorted(own, target - slop)
+                document = self.document(start[mine] + self.order[phrase[mine], 0])
+                # A place in the text before would hide the one in this text.
+                at = np.searchsorted(own, np.maximum(target - slop, self.doc_starts[document]))
                 place = own[np.minimum(at, len(own) - 1)]
-                good[mine] = (at < len(own)) & (place <= target + slop)
-                good[mine] &= self.document(place) == self.document(start[mine] + self.order[phrase[mine], 0])
+                good[mine] = (at < len(own)) & (place <= target + slop) & (place < self.doc_starts[document + 1])
             phrase, start = phrase[good], start[good]
         return phrase, start
 
     def matches(self, slop: int) -> pa.RecordBatch:
         none = [np.empty(0, np.int64)] * 2
         near = [self.intersect(*some, slop) for some in self.candidates()]
+        # Every exact match is also a near one.
         exact = [self.intersect(*some, 0) for some in near] if slop else near
         near_phrase, near_start = (np.concatenate(x) for x in zip(none, *near))
         phrase, start = (np.concatenate(x) for x in zip(none, *exact))

@@ -52,6 +52,15 @@ def test_proximity_allows_some_extra_words(spark):
     assert (row["items"], row.near_items) == ([], [1])
 
 
+def test_words_of_the_text_before_hide_no_match(spark):
+    passage = "alpha bravo charlie delta echo foxtrot golf hotel india juliet"
+    items = spark.createDataFrame([(1, passage)], "item_id long, text string")
+    texts = ["some alpha", passage, "alpha some", passage, "some bravo", passage]
+    got = benchmark_overlap(documents(spark, texts).coalesce(1), items, 10, slop=2).collect()
+    found = {row.doc_id: (row.n_hit, row["items"], row.near_items) for row in got}
+    assert found == {i: (10, [1], [1]) if i % 2 else (0, [], []) for i in range(6)}
+
+
 def test_only_texts_with_benchmark_passages_go(spark):
     docs = documents(spark, [prose(100, 30), None, prose(9, 30), prose(9, 30)])
     items = spark.createDataFrame(ITEMS[:1], "item_id long, text string")
