@@ -5,8 +5,11 @@ predicts the masked one. The sum over a text of the log-probability of each of
 its words is the text's score; fluent text scores higher per word than scrambled
 or foreign text.
 
+The network predicts frequent words one by one and rare words as groups; a rare
+word's probability is that of its group times the word's share of the group.
+
 Everything is learned from the whole table. The vocabulary comes from the word
-counts of all texts. Training runs in rounds over disjoint shares of the texts:
+counts of all texts and grows with the number of different words. Training runs in rounds over disjoint shares of the texts:
 every task trains a copy of the network on the texts of its partition, and the
 copies are averaged in a tree, so no step holds more than a few of them.
 """
@@ -14,11 +17,11 @@ copies are averaged in a tree, so no step holds more than a few of them.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fuelstar.llm.shared import keep
@@ -26,17 +29,24 @@ from fuelstar.llm.words import ALPHANUMERIC, find_words, lower_ascii, text_slice
 from fuelstar.sources.tables import read_table
 
 # Token 0 stands for the space outside a text, the next ones for frequent words, the last for groups of rare words.
-TOKENS, RARE = 256, 64
+RARE = 64
+# Frequent words for every doubling of the number of different words; time a word grows as slowly.
+FREQUENT = 16
 HIDDEN = 24
 OFFSETS = (-2, -1, 1, 2)
-# Share of the words that are masked while training.
-MASKED = 0.15
 ROUNDS = 2
 BATCH = 1024
 # Copies of the network that are averaged at once.
 FAN_IN = 32
 
-_SHAPES = {"inner": (len(OFFSETS), TOKENS, HIDDEN), "shift": (HIDDEN,), "outer": (HIDDEN, TOKENS), "prior": (TOKENS,)}
+SLICE_SCHEMA = (
+    "doc_ids array<long>, n_tokens array<long>, log_probs array<double>, "
+    "rare array<long>, rare_starts array<int>, rare_places array<int>"
+)
+
+
+def _shapes(tokens: int) -> dict[str, tuple[int, ...]]:
+    return {"inner": (len(OFFSETS), tokens, HIDDEN), "shift": (HIDDEN,), "outer": (HIDDEN, tokens), "prior": (tokens,)}
 
 
 def _codes(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -60,15 +70,16 @@ def count_words(docs: DataFrame) -> DataFrame:
 
 @dataclass
 class WindowModel:
-    """The frequent words (sorted codes with their tokens) and the network's weights."""
+    """The frequent words (sorted codes with their tokens), how many words each rare group has, and the weights."""
 
     words: np.ndarray
     tokens: np.ndarray
+    group_sizes: np.ndarray
     weights: dict[str, np.ndarray]
 
     def encode(self, codes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Tokens of all texts with two outside tokens around each, and the places of the words."""
-        tokens = (TOKENS - RARE + codes % np.uint64(RARE)).astype(np.int64)
+        tokens = 1 + len(self.words) + (codes % np.uint64(RARE)).astype(np.int64)
         if len(self.words):
             at = np.minimum(np.searchsorted(self.words, codes), len(self.words) - 1)
             tokens = np.where(self.words[at] == codes, self.tokens[at], tokens)
@@ -99,7 +110,7 @@ def log_probabilities(w: dict[str, np.ndarray], padded: np.ndarray, places: np.n
 
 
 def _train(w: dict[str, np.ndarray], batches: Iterator[pa.RecordBatch], model: WindowModel, rate: float) -> int:
-    """Improve the weights in place on masked words (Adam); returns the number of words masked."""
+    """Improve the weights in place, masking each word once (Adam); returns the number of words."""
     fast, slow = ({k: np.zeros_like(v) for k, v in w.items()} for _ in range(2))
     step = seen = 0
     for batch in batches:
@@ -108,7 +119,7 @@ def _train(w: dict[str, np.ndarray], batches: Iterator[pa.RecordBatch], model: W
                 continue
             padded, places = model.encode(codes, bounds)
             random = np.random.default_rng(int(codes[0]))
-            places = random.permutation(places)[: max(int(len(places) * MASKED), 1)]
+            places = random.permutation(places)
             seen += len(places)
             for first in range(0, len(places), BATCH):
                 part = places[first : first + BATCH]
@@ -118,9 +129,10 @@ def _train(w: dict[str, np.ndarray], batches: Iterator[pa.RecordBatch], model: W
                 error[np.arange(len(part)), padded[part]] -= 1
                 error /= len(part)
                 back = (error @ w["outer"].T) * (1 - hidden**2)
-                inner = np.zeros_like(w["inner"])
+                inner = np.empty_like(w["inner"])
                 for i, off in enumerate(OFFSETS):
-                    np.add.at(inner[i], padded[part + off], back)
+                    cells = padded[part + off][:, None] * HIDDEN + np.arange(HIDDEN)
+                    inner[i] = np.bincount(cells.ravel(), back.ravel(), inner[i].size).reshape(inner[i].shape)
                 slopes = {"inner": inner, "shift": back.sum(axis=0), "outer": hidden.T @ error, "prior": error.sum(axis=0)}
                 step += 1
                 for name, slope in slopes.items():
@@ -132,12 +144,12 @@ def _train(w: dict[str, np.ndarray], batches: Iterator[pa.RecordBatch], model: W
 
 
 def _pack(w: dict[str, np.ndarray]) -> bytes:
-    return np.concatenate([w[name].ravel() for name in _SHAPES]).astype(np.float32).tobytes()
+    return np.concatenate([w[name].ravel() for name in _shapes(0)]).astype(np.float32).tobytes()
 
 
-def _unpack(packed: bytes) -> dict[str, np.ndarray]:
+def _unpack(packed: bytes, tokens: int) -> dict[str, np.ndarray]:
     flat, out, at = np.frombuffer(packed, np.float32), {}, 0
-    for name, shape in _SHAPES.items():
+    for name, shape in _shapes(tokens).items():
         size = int(np.prod(shape))
         out[name], at = flat[at : at + size].reshape(shape).copy(), at + size
     return out
@@ -150,21 +162,21 @@ def _average(copies: pa.Table) -> pa.Table:
     return pa.table({"copy": [copies.column("copy")[0].as_py() // FAN_IN], "seen": [int(seen.sum())], "weights": pa.array([mean], pa.binary())})
 
 
-def train_model(docs: DataFrame) -> WindowModel:
-    """Learn vocabulary and network from all texts of ``docs`` (text)."""
-    counts = keep(count_words(docs), "word-counts")
-    total = counts.agg(F.sum("n")).first()[0] or 0
-    frequent = counts.orderBy(F.desc("n"), "code").limit(TOKENS - RARE - 1).collect()
+def train_model(docs: DataFrame, counts: DataFrame) -> WindowModel:
+    """Learn vocabulary and network from all texts of ``docs`` (text) and their word counts (code, n)."""
+    frequent = counts.orderBy(F.desc("n"), "code").limit(FREQUENT * counts.count().bit_length()).collect()
     codes = np.array([row.code for row in frequent], np.int64).view(np.uint64)
     order = np.argsort(codes)
-    random = np.random.default_rng(11)
-    weights = {name: random.normal(0, 0.05, shape).astype(np.float32) for name, shape in _SHAPES.items()}
+    sizes = np.zeros(RARE)
+    for group, n in counts.groupBy(F.col("code").bitwiseAND(F.lit(RARE - 1))).agg(F.sum("n")).collect():
+        sizes[group] = n
+    np.subtract.at(sizes, (codes % np.uint64(RARE)).astype(np.int64), [row.n for row in frequent])
     # Before training the network knows how frequent each word is.
-    share = np.full(TOKENS, 0.5)
-    share[1 : len(frequent) + 1] += [row.n for row in frequent]
-    share[TOKENS - RARE :] += (total - sum(row.n for row in frequent)) / RARE
+    share = 0.5 + np.concatenate([[0], [row.n for row in frequent], sizes])
+    random = np.random.default_rng(11)
+    weights = {name: random.normal(0, 0.05, shape).astype(np.float32) for name, shape in _shapes(len(share)).items()}
     weights["prior"] = np.log(share / share.sum()).astype(np.float32)
-    model = WindowModel(codes[order], order + 1, weights)
+    model = WindowModel(codes[order], order + 1, sizes, weights)
 
     schema = "copy long, seen long, weights binary"
     for turn in range(ROUNDS):
@@ -178,40 +190,74 @@ def train_model(docs: DataFrame) -> WindowModel:
                     [pa.array([0]), pa.array([seen]), pa.array([_pack(weights)], pa.binary())], ["copy", "seen", "weights"]
                 )
 
-        share = docs.where(F.pmod(F.xxhash64("text"), F.lit(ROUNDS)) == turn).select("text")
-        copies = keep(share.mapInArrow(run, schema).withColumn("copy", F.spark_partition_id().cast("long")), "networks")
+        texts = docs.where(F.pmod(F.xxhash64("text"), F.lit(ROUNDS)) == turn).select("text")
+        copies = keep(texts.mapInArrow(run, schema).withColumn("copy", F.spark_partition_id().cast("long")), "networks")
         left = (copies.agg(F.max("copy")).first()[0] or 0) + 1
         while left > 1:
             groups = copies.groupBy(F.floor(F.col("copy") / FAN_IN).alias("group"))
             copies = groups.applyInArrow(_average, schema)
             left = -(-left // FAN_IN)
         for row in copies.collect():  # one averaged network, or none where no text has words
-            model = WindowModel(model.words, model.tokens, _unpack(row.weights))
+            model = replace(model, weights=_unpack(row.weights, len(share)))
     return model
 
 
-def pseudo_likelihood(text: Column, model: WindowModel, spark: SparkSession) -> Column:
-    """Column of (n_tokens, log_prob): a text's words and the sum of their log-probabilities.
+def _one_list(values: np.ndarray | pa.Array) -> pa.Array:
+    return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), pa.array(values))
 
-    A null or empty text has no words and the sum 0.
+
+def pseudo_likelihood(docs: DataFrame, model: WindowModel, counts: DataFrame) -> DataFrame:
+    """(doc_id, n_tokens, log_prob) of each row of ``docs``: its words and the sum of their log-probabilities.
+
+    ``counts`` are the word counts (code, n) that the model was trained with; a
+    word that is not among them counts as half an occurrence. A null or empty
+    text has no words and the sum 0.
     """
-    shared = spark.sparkContext.broadcast(model)
+    shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    @F.arrow_udf("struct<n_tokens:long,log_prob:double>")
-    def run(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
-        for batch in texts:
-            sizes, sums = [np.empty(0, np.int64)], [np.empty(0)]
-            for codes, bounds in _codes(batch):
-                each = log_probabilities(model.weights, *model.encode(codes, bounds))
-                row = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
-                sizes.append(np.diff(bounds))
-                sums.append(np.bincount(row, weights=each, minlength=len(bounds) - 1))
-            yield pa.StructArray.from_arrays(
-                [pa.array(np.concatenate(sizes)), pa.array(np.concatenate(sums))], ["n_tokens", "log_prob"]
-            )
+        sizes = np.log(np.maximum(model.group_sizes, 0.5))
+        for batch in batches:
+            ids, first = batch.column("doc_id").cast(pa.int64()), 0
+            for codes, bounds in _codes(batch.column("text")):
+                padded, places = model.encode(codes, bounds)
+                each, group = log_probabilities(model.weights, padded, places), padded[places] - 1 - len(model.words)
+                is_rare = group >= 0
+                each[is_rare] -= sizes[group[is_rare]]
+                row, n = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds)), len(bounds) - 1
+                rare, rare_places = np.unique(codes[is_rare].view(np.int64), return_inverse=True)
+                columns = {
+                    "doc_ids": ids.slice(first, n),
+                    "n_tokens": np.diff(bounds),
+                    "log_probs": np.bincount(row, weights=each, minlength=n).astype(float),
+                    "rare": rare,
+                    "rare_starts": np.append(0, np.cumsum(is_rare))[bounds].astype(np.int32),
+                    "rare_places": rare_places.astype(np.int32),
+                }
+                yield pa.RecordBatch.from_arrays([_one_list(c) for c in columns.values()], list(columns))
+                first += n
+
+    def add_shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                ids, n_tokens, sums, starts, places, found = (
+                    batch.column(name).slice(i, 1).flatten()
+                    for name in ("doc_ids", "n_tokens", "log_probs", "rare_starts", "rare_places", "found")
+                )
+                code, n = (column.to_numpy() for column in found.flatten())
+                each = np.log(n[np.argsort(code)])[places.to_numpy()]
+                row = np.repeat(np.arange(len(ids)), np.diff(starts.to_numpy()))
+                sums = sums.to_numpy() + np.bincount(row, weights=each, minlength=len(ids))
+                yield pa.RecordBatch.from_arrays([ids, n_tokens, pa.array(sums)], ["doc_id", "n_tokens", "log_prob"])
 
-    return run.asNondeterministic()(text)
+    slices = docs.select("doc_id", "text").mapInArrow(score, SLICE_SCHEMA)
+    slices = keep(slices.select(F.monotonically_increasing_id().alias("slice"), "*"), "scored-slices")
+    # A word is looked up once for each slice of texts, so no word is a large group.
+    wanted = slices.select("slice", F.explode("rare").alias("code")).join(counts, "code", "left")
+    known = F.struct("code", F.coalesce(F.col("n").cast("double"), F.lit(0.5)).alias("n"))
+    found = wanted.groupBy("slice").agg(F.collect_list(known).alias("found"))
+    return slices.drop("rare").join(found, "slice", "left").mapInArrow(add_shares, "doc_id long, n_tokens long, log_prob double")
 
 
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -220,5 +266,6 @@ def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     ``mean_log_prob`` is null for a text without words.
     """
     docs = read_table(spark, data_dir, "documents")
-    scored = docs.select("doc_id", pseudo_likelihood(F.col("text"), train_model(docs), spark).alias("score"))
-    return scored.select("doc_id", "score.*").withColumn("mean_log_prob", F.try_divide("log_prob", "n_tokens"))
+    counts = keep(count_words(docs), "word-counts")
+    scored = pseudo_likelihood(docs, train_model(docs, counts), counts)
+    return scored.withColumn("mean_log_prob", F.try_divide("log_prob", "n_tokens"))

@@ -6,9 +6,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from fuelstar.llm.language_model import pseudo_likelihood, train_model
+from fuelstar.llm.language_model import RARE, count_words, pseudo_likelihood, train_model
 from fuelstar.llm.quality import fit_quality, quality
 from fuelstar.llm.toxicity import NEIGHBOURS, fit_nearest_examples, toxicity
+from fuelstar.llm.words import code_of
 from tests.llm.rows import ODD_TEXTS, documents, prose
 
 LABELS = "doc_id long, toxic int, quality int"
@@ -34,6 +35,11 @@ def scored(docs, column):
     return {row.doc_id: row.value for row in docs.select("doc_id", column.alias("value")).collect()}
 
 
+def fluency(docs, trained_on):
+    counts = count_words(trained_on)
+    return {row.doc_id: row for row in pseudo_likelihood(docs, train_model(trained_on, counts), counts).collect()}
+
+
 def test_toxicity_finds_unseen_insulting_texts(spark, corpus):
     docs, labels = corpus
     model = fit_nearest_examples(docs, labels.where("doc_id % 3 <> 1"))
@@ -71,14 +77,27 @@ def test_scores_do_not_depend_on_neighbouring_rows(spark, corpus):
 def test_pseudo_likelihood_prefers_fluent_order(spark):
     line = "the old river runs under the stone bridge and into the quiet harbor"
     docs = documents(spark, [" ".join([line] * 200) for _ in range(300)])
-    model = train_model(docs)
     shuffled = line.split()
     random.Random(1).shuffle(shuffled)
-    got = scored(documents(spark, [line, " ".join(shuffled), None, ""]), pseudo_likelihood(F.col("text"), model, spark))
+    got = fluency(documents(spark, [line, " ".join(shuffled), None, ""]), docs)
     assert got[0]["log_prob"] > got[1]["log_prob"] + 5
     assert (got[2]["n_tokens"], got[2]["log_prob"]) == (got[3]["n_tokens"], got[3]["log_prob"]) == (0, 0)
 
 
+def test_rare_words_have_their_own_probability(spark):
+    group = [word for word in (f"word{i}" for i in range(2000)) if code_of(word) % RARE == 5]
+    common = " ".join(f"common{i}" for i in range(250))
+    docs = documents(spark, [" ".join([common] * 50), " ".join([group[0]] * 40 + [group[1]]), group[0], group[1], "unseen"])
+    got = fluency(docs, docs)
+    assert got[2].log_prob - got[3].log_prob == pytest.approx(np.log(41 / 2), abs=1e-4)
+
+
+def test_vocabulary_grows_with_the_words(spark):
+    few, many = (documents(spark, [" ".join(f"word{i}" for i in range(n))]) for n in (1000, 30_000))
+    few, many = (len(train_model(docs, count_words(docs)).words) for docs in (few, many))
+    assert 100 < few < many
+
+
 @pytest.mark.parametrize("texts", [ODD_TEXTS, []])
 def test_odd_and_empty_tables(spark, texts):
     docs = documents(spark, texts)
@@ -88,5 +107,6 @@ def test_odd_and_empty_tables(spark, texts):
         good = scored(docs, quality(F.col("text"), fit_quality(docs, labelled), spark))
         assert len(toxic) == len(good) == len(texts)
         assert all(0 <= toxic[i]["score"] <= 1 and 0 <= good[i] <= 1 for i in toxic)
-    fluent = scored(docs, pseudo_likelihood(F.col("text"), train_model(docs), spark))
+    fluent = fluency(docs, docs)
+    assert len(fluent) == len(texts)
     assert all(np.isfinite(value["log_prob"]) for value in fluent.values())
