@@ -1,7 +1,7 @@
 """Find licence texts inside documents, word by word, with coverage and position.
 
-The word triples of every licence template are thinned out by winnowing: of each
-few neighbouring triples only the one with the smallest code is kept. These
+The word triples of every longer licence template are thinned out by winnowing: of
+each few neighbouring triples only the one with the smallest code is kept. These
 fingerprints form an inverted index in which every triple of a document is
 looked up. Where some match, the template is aligned with the words around the
 place, allowing a band of insertions, omissions and changed words.
@@ -22,8 +22,11 @@ from fuelstar.llm.words import ALPHANUMERIC, find_words, lower_ascii, text_slice
 from fuelstar.sources.tables import read_table
 
 TRIPLE = 3
-# Of so many neighbouring triples of a template one is indexed.
+# Of so many neighbouring triples of a longer template one is indexed.
 WINNOW = 4
+# Templates of up to so many words keep every triple. In longer ones six words in a row, which hold
+# an indexed triple, stay as they are even where 15 % of the words are changed.
+SHORT = 50
 # Words that an alignment may gain or lose on its way.
 BAND = 12
 MATCH_TYPE = "array<struct<license:string,coverage:double,start:long,end:long>>"
@@ -37,11 +40,11 @@ def _triples(codes: np.ndarray) -> np.ndarray:
     return (a * np.uint64(3) + b) * np.uint64(0x9E3779B97F4A7C15) ^ (c + (b >> np.uint64(7)))
 
 
-def _winnow(triples: np.ndarray) -> np.ndarray:
-    """Places of the smallest triple of every ``WINNOW`` neighbours."""
-    if len(triples) <= WINNOW:
+def _winnow(triples: np.ndarray, window: int) -> np.ndarray:
+    """Places of the smallest triple of every ``window`` neighbours."""
+    if len(triples) <= window:
         return np.array([triples.argmin()]) if len(triples) else np.empty(0, np.int64)
-    windows = np.lib.stride_tricks.sliding_window_view(triples, WINNOW)
+    windows = np.lib.stride_tricks.sliding_window_view(triples, window)
     return np.unique(windows.argmin(axis=1) + np.arange(len(windows)))
 
 
@@ -64,7 +67,8 @@ class TemplateIndex:
                 starts, ends, _ = find_words(data, rows, ALPHANUMERIC)
                 codes = word_codes(data, starts, ends)
             triples = _triples(codes)
-            prints += [(int(triples[at]), len(names), int(at)) for at in _winnow(triples)]
+            kept = _winnow(triples, 1 if len(codes) <= SHORT else WINNOW)
+            prints += [(int(triples[at]), len(names), int(at)) for at in kept]
             names.append(name)
             words.append(codes)
         prints.sort()

@@ -9,7 +9,7 @@ from fuelstar.llm import embeddings
 from fuelstar.llm.chat import example_texts, expand_replies, format_turns, read_back
 from fuelstar.llm.embeddings import near_duplicate_vectors
 from fuelstar.llm.license_texts import license_templates
-from fuelstar.llm.licenses import licenses
+from fuelstar.llm.licenses import TemplateIndex, _find, _triples, licenses
 from tests.llm.rows import ODD_TEXTS, documents
 
 # Made-up turns; some try to open or close a turn themselves.
@@ -89,3 +89,13 @@ def test_licences_with_changed_words_and_places(spark):
     first = got[0][0]
     assert texts[0][first["start"] : first["end"]] == "Released under the MIT License"
     assert 0.9 < got[2][0]["coverage"] < 1
+
+
+def test_notices_are_found_with_any_one_word_changed():
+    index = TemplateIndex.of(license_templates())
+    for template, notice in enumerate(index.words):
+        for place in range(len(notice) if 0.85 * len(notice) <= len(notice) - 1 and len(notice) <= 50 else 0):
+            changed = notice.copy()
+            changed[place] = 1
+            assert template in {found for found, _ in index.candidates(_triples(changed))}, (index.names[template], place)
+            assert _find(changed, index, 0.85), (index.names[template], place)
