@@ -82,18 +82,24 @@ class TemplateIndex:
         count = np.searchsorted(self.prints, triples[at], side="right") - first[at]
         hit = np.arange(count.sum()) + np.repeat(first[at] - np.cumsum(count) + count, count)
         pairs = np.stack([self.template[hit], np.repeat(at, count) - self.place[hit]], axis=1)
+        # With 15 % of its words changed, a long template still keeps a fortieth as many triples as words.
+        needed = np.array([len(words) // 50 for words in self.words])
+        lines = np.sort((pairs[:, 0] << 40) + pairs[:, 1])
+        line = (pairs[:, 0] << 40) + pairs[:, 1]
+        near = np.searchsorted(lines, line + BAND, side="right") - np.searchsorted(lines, line - BAND)
         last = (-1, 0)
-        for template, begin in np.unique(pairs, axis=0).tolist():
+        for template, begin in np.unique(pairs[near >= needed[pairs[:, 0]]], axis=0).tolist():
             if template != last[0] or begin - last[1] > BAND // 2:
                 last = (template, begin)
                 yield last
 
 
-def align(template: np.ndarray, words: np.ndarray, begin: int) -> tuple[int, int, int]:
+def align(template: np.ndarray, words: np.ndarray, begin: int, least: float = 0) -> tuple[int, int, int]:
     """Align a template with ``words`` near ``begin``: (matched words, first word, word after the last).
 
     A matching word scores 2; a changed, missing or extra word costs 1. Only
     places up to ``BAND`` words off the diagonal through ``begin`` take part.
+    The search ends early once ``least`` matches are out of reach.
     """
     # Score, matches and start share one number, so that a maximum picks the best of all three at once.
     score, match, offsets = 1 << 42, 1 << 21, np.arange(2 * BAND + 1)
@@ -110,6 +116,8 @@ def align(template: np.ndarray, words: np.ndarray, begin: int) -> tuple[int, int
         top = int(row[:-1].argmax())
         if row[top] > best:
             best, end = int(row[top]), int(at[top]) + 1
+        if i % 16 == 15 and max(best % score, int((row % score).max())) // match + len(template) - 1 - i < least:
+            break
     return best % score // match, padded + best % match, end
 
 
@@ -117,7 +125,7 @@ def _find(words: np.ndarray, index: TemplateIndex, coverage: float) -> list[tupl
     """(template, coverage, first word, end word) of the licences in one document; of overlapping ones the fullest."""
     found = []
     for template, begin in index.candidates(_triples(words)):
-        matched, first, end = align(index.words[template], words, begin)
+        matched, first, end = align(index.words[template], words, begin, int(coverage * len(index.words[template])))
         share = matched / len(index.words[template])
         if share >= coverage:
             found.append((-matched, -share, first, end, template))

@@ -99,3 +99,14 @@ def test_notices_are_found_with_any_one_word_changed():
             changed[place] = 1
             assert template in {found for found, _ in index.candidates(_triples(changed))}, (index.names[template], place)
             assert _find(changed, index, 0.85), (index.names[template], place)
+
+
+def test_whole_licences_are_told_apart():
+    index = TemplateIndex.of(license_templates())
+    for name, words in zip(index.names, index.words):
+        if len(words) > 50:
+            (found,) = _find(np.concatenate([np.arange(40, dtype=np.uint64), words]), index, 0.85)
+            assert (index.names[found[0]], *found[1:]) == (name, 1, 40, 40 + len(words))
+    assert {"BSD-2-Clause", "BSD-3-Clause", "MIT", "ISC", "MPL-2.0", "LGPL-2.1", "LGPL-3.0", "AGPL-3.0"} <= {
+        name for name, words in zip(index.names, index.words) if len(words) > 100
+    }
