@@ -53,6 +53,26 @@ def only_changes(store: DataFrame, batch: DataFrame, keys: Sequence[str] = FACT_
     return batch.join(old, list(keys), "left").where(~F.coalesce(same, F.lit(False))).drop("_old", "_stored")
 
 
+def describe_changes(store: DataFrame, batch: DataFrame, *carry: str) -> DataFrame:
+    """The rows of ``batch`` that change ``store``, with what they change, and the columns ``carry`` of ``batch``.
+
+    ``change`` is ``insert`` or ``update``; ``region_key`` is the stored one where there is one.
+    """
+    stored = store.select(
+        *FACT_KEYS, F.col("region_key").alias("_region"), F.col("value").cast(FACT_VALUE_TYPE).alias("old_value"),
+        F.lit(True).alias("_stored"),
+    )
+    new = batch.withColumn("new_value", F.col("value").cast(FACT_VALUE_TYPE)).drop("value")
+    joined = new.join(stored, FACT_KEYS, "left")
+    same = F.coalesce(F.col("_stored") & F.col("old_value").eqNullSafe(F.col("new_value")), F.lit(False))
+    return joined.where(~same).select(
+        *FACT_KEYS,
+        F.when(F.col("_stored"), F.col("_region")).otherwise(F.col("region_key")).cast("int").alias("region_key"),
+        F.when(F.col("_stored"), "update").otherwise("insert").alias("change"),
+        "old_value", "new_value", *carry,
+    )
+
+
 def classify_changes(store: DataFrame, batch: DataFrame, keys: Sequence[str] = FACT_KEYS) -> DataFrame:
     """One row per batch key: ``insert``, ``update`` or ``unchanged`` (null-safe, numeric comparison)."""
     s = store.select(*keys, F.col("value").alias("old_value"), F.lit(True).alias("_in_store"))

@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from fuelstar.functions.text import extract_file_name
 from fuelstar.operators.constraints import judge_file_constraints
-from fuelstar.operators.merge import FACT_KEYS, latest_per_key, only_changes, upsert
+from fuelstar.operators.merge import FACT_KEYS, describe_changes, latest_per_key
 from fuelstar.plans.store import FactStore, store_root
 from fuelstar.sources.extracts import accepted_records, judge_extracts
+from fuelstar.sources.named_files import write_named_files
 from fuelstar.sources.tables import Tables, VersionedTable
 
 # Stands before a number while the body is read as text; a private-use character that no feed sends.
@@ -151,7 +152,7 @@ def land_extracts(extracts: DataFrame, root: str, newest_by: list[str]) -> tuple
     newest = latest_per_key(written, ["name"], newest_by, ["series_id", "modified", "records"])
     newest.write.mode("overwrite").parquet(f"{root}/newest")
     landed = spark.read.parquet(f"{root}/newest")
-    landed.select("name", "records").write.mode("overwrite").partitionBy("name").text(f"{root}/landed")
+    write_named_files(landed.select("name", F.col("records").alias("body")), f"{root}/landed")
     return written, landed
 
 
@@ -169,7 +170,7 @@ def load_api_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the complete API responses as files, load them, and return only the values that changed the fact store.
 
     Files are judged like any landed file; rejected ones are listed with a reason.
-    A new snapshot of the facts is written only if a value changed, so a second
+    A new version of the facts is written only if a value changed, so a second
     run over the same responses returns nothing.
     """
     t = Tables(spark, data_dir)
@@ -185,20 +186,12 @@ def load_api_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     records = accepted_records(accepted, "series_id", "region_key", "modified", "path")
     winners = latest_per_key(records, FACT_KEYS, ["modified", "path"], ["value", "region_key"])
 
-    facts = store.current_facts()
-    old = facts.select(*FACT_KEYS, F.col("region_key").alias("old_region"), F.col("value").alias("old_value"), F.lit(True).alias("stored"))
-    changes = only_changes(facts, winners).join(old, FACT_KEYS, "left").select(
-        *FACT_KEYS,
-        F.when(F.col("stored"), F.col("old_region")).otherwise(F.col("region_key")).cast("int").alias("region_key"),
-        F.when(F.col("stored"), "update").otherwise("insert").alias("change"),
-        "old_value",
-        F.col("value").alias("new_value"),
-    )
+    changes = describe_changes(store.current_facts(), winners)
     log = VersionedTable(spark, f"{store.root}/changes")
     written = log.read(log.write(changes))
     judged.unpersist()
     if not written.isEmpty():
-        store.facts.write(upsert(facts, written.withColumnRenamed("new_value", "value")))
+        store.merge(written.withColumnRenamed("new_value", "value"))
     return written
 
 

@@ -1,48 +1,23 @@
-"""The paged API reader as a job: replay every recorded backfill request through the data source."""
+"""The paged API reader as a job: replay every recorded backfill request."""
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pyspark import cloudpickle
-
-from fuelstar.sources import paged_api
-from fuelstar.sources.paged_api import PagedSeriesSource
+from fuelstar.sources.paged_api import RecordedPages, read_requests
 from fuelstar.sources.tables import Tables
 
 
 def whole_series(read: DataFrame) -> DataFrame:
-    """Drop every series of which any slice failed."""
+    """Drop every series of which any request failed."""
     failed = F.max(F.col("pos").isNull()).over(Window.partitionBy("series_id"))
     return read.withColumn("_failed", failed).where(~F.col("_failed")).drop("_failed")
 
 
 def paged_series_source(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read every backfill request of the recorded API pages in parallel slices, page by page.
-
-    The request list is the catalog of slices (one row per request, not the
-    pages), the only thing planned on the driver; the pages themselves are
-    fetched inside the tasks from the recorded table.
-    """
-    # The reader runs in Python on the executors; shipping its module by value
-    # means the workers need no installed copy of this package.
-    cloudpickle.register_pickle_by_value(paged_api)
-    spark.dataSource.register(PagedSeriesSource)
-    requests = (
-        Tables(spark, data_dir).api_pages.where(F.col("mode") == "backfill")
-        .select("series_id", F.col("start_period").alias("start"), F.col("end_period").alias("end"),
-                F.col("page_length").alias("length"))
-        .distinct()
-        .orderBy("series_id", "start", "end")
-        .collect()
-    )
-    payload = json.dumps([r.asDict() for r in requests])
-    return whole_series(
-        spark.read.format("paged_series")
-        .option("requests", payload)
-        .option("recorded", f"{data_dir.rstrip('/')}/api_pages.parquet")
-        .load()
-    )
+    """Read every backfill request of the recorded API pages in parallel, page by page."""
+    requests = Tables(spark, data_dir).api_pages.where(F.col("mode") == "backfill").select(
+        "series_id", F.col("start_period").alias("start"), F.col("end_period").alias("end"), F.col("page_length").alias("length")
+    ).distinct()
+    return whole_series(read_requests(requests, RecordedPages(f"{data_dir.rstrip('/')}/api_pages.parquet")))

@@ -6,13 +6,20 @@ with the ``binaryFile`` source, which lists the folder in parallel and skips
 hidden (``_`` or ``.`` prefixed) files, and decoded with an explicit encoding:
 ``UTF-8`` for JSON extracts, ``ISO-8859-1`` for fixed-width reports, where any
 byte is accepted and keeps one character per column.
+
+Files can carry what is known about them in their own names: ``archive_name``
+makes such a name and ``read_archive`` reads it back. A folder of these files is
+all that is needed to rebuild a store.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fuelstar.sources.named_files import open_folder
+from fuelstar.sources.tables import path_exists, qualified
+
 
 def scan_files(spark: SparkSession, folder: str, encoding: str = "UTF-8", pattern: str | None = None,
                recursive: bool = False) -> DataFrame:
@@ -52,3 +59,58 @@ def report_download_files(spark: SparkSession, folder: str, product: str) -> Dat
         F.lit(200).alias("status"),
         "body",
     )
+
+
+def archive_name(source: Column, series_id: Column, landed_at: Column, path: Column) -> Column:
+    """A file name below an archive folder that says where a file came from: ``source/series/time~path``.
+
+    Each part is URL-encoded, so any text fits, but a file system may limit a name
+    to 255 bytes. Reports, which belong to no series, have a null ``series_id``.
+    """
+    part = lambda text: F.url_encode(text.cast("string"))
+    return F.concat_ws(
+        "/", part(source), F.coalesce(part(series_id), F.lit("-")), F.concat(part(landed_at), F.lit("~"), part(path))
+    )
+
+
+def _empty_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Paths of the files without content, which Spark's file sources leave out."""
+    from pyarrow.fs import FileSelector, FileType
+
+    files, root = open_folder(folder)
+    listed = files.get_file_info(FileSelector(root, allow_not_found=True, recursive=True))
+    empty = [entry.path[len(root) :] for entry in listed if entry.type == FileType.File and entry.size == 0]
+    return spark.createDataFrame([(f"{qualified(spark, folder)}{path}",) for path in empty], "path string")
+
+
+def read_archive(spark: SparkSession, folder: str, source: str) -> DataFrame:
+    """The files of one ``source`` below an archive folder: ``source, series_id, path, modified, body``.
+
+    ``modified`` and ``path`` are the landing time and path that the name keeps. A
+    source without files gives no rows.
+    """
+    own = f"{folder.rstrip('/')}/{source}"
+    files = _empty_files(spark, own).withColumn("body", F.lit(""))
+    if path_exists(spark, own):
+        files = files.unionByName(scan_files(spark, own, recursive=True).select("path", "body"))
+    parts = F.split("path", "/")
+    name = F.split(F.element_at(parts, -1), "~")
+    return files.select(
+        F.lit(source).alias("source"),
+        F.url_decode(F.element_at(parts, -2)).alias("series_id"),
+        F.url_decode(name[1]).alias("path"),
+        F.url_decode(name[0]).cast("timestamp_ntz").alias("modified"),
+        "body",
+    )
+
+
+def report_downloads(archived: DataFrame) -> DataFrame:
+    """Archived reports in the shape of downloads: each was answered with status 200."""
+    return archived.select(
+        F.col("path").alias("url"),
+        F.element_at(F.split("path", "/"), -1).alias("name"),
+        F.col("source").alias("product"),
+        F.col("modified").alias("fetched_at"),
+        F.lit(200).alias("status"),
+        "body",
+    )

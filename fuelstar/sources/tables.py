@@ -15,6 +15,7 @@ from __future__ import annotations
 import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 RAW_TABLES = (
     "region_seed",
@@ -55,6 +56,12 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` as Spark's readers write it, with the scheme of its file system."""
+    fs, hpath = _fs(spark, path)
+    return fs.makeQualified(hpath).toString()
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     fs, hpath = _fs(spark, path)
     return bool(fs.exists(hpath))
@@ -102,14 +109,52 @@ class VersionedTable:
             return None
         return self.spark.read.parquet(self._folder(number))
 
-    def write(self, df: DataFrame) -> int:
-        """Write ``df`` as a new snapshot and return its number."""
+    def write(self, df: DataFrame, *partitions: str) -> int:
+        """Write ``df`` as a new snapshot, in a folder for each value of ``partitions``, and return its number."""
         numbers = self._numbers()
         number = (numbers[-1] + 1) if numbers else 1
-        df.write.mode("errorifexists").parquet(self._folder(number))
+        df.write.mode("errorifexists").partitionBy(*partitions).parquet(self._folder(number))
         return number
 
 
+class YearlyTable(VersionedTable):
+    """A versioned table of dated rows in which a version holds only the years that it changes.
+
+    A version is complete for each year it has, so the table as of a version is made
+    of every year's newest folder up to then. There are as many folders to look
+    through as years and versions, never one per row.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, date: str = "period"):
+        super().__init__(spark, root)
+        self.date = date
+
+    def folders(self, version: int | None = None) -> dict[int, str]:
+        """Year -> the folder that holds its rows as of ``version`` (by default the newest complete one)."""
+        found: dict[int, str] = {}
+        for number in self._numbers():
+            folder = self._folder(number)
+            if (version is None or number <= version) and path_exists(self.spark, f"{folder}/_SUCCESS"):
+                years = [name for name in list_children(self.spark, folder) if name.startswith("year=")]
+                found.update({int(name[5:]): f"{folder}/{name}" for name in years})
+        return found
+
+    def read(self, version: int | None = None) -> DataFrame | None:
+        folders = self.folders(version)
+        return self.rows(folders) if folders else None
+
+    def rows(self, folders: dict[int, str]) -> DataFrame:
+        """The rows in some of the ``folders`` of a version."""
+        return self.spark.read.parquet(*folders.values()).where(F.col(self.date).isNotNull())
+
+    def write_years(self, df: DataFrame, years: list[int]) -> int:
+        """Write ``df``, all rows of ``years``, as a new version; a year without rows becomes empty."""
+        # One row of nulls keeps a folder for every year, which tells readers that the year's older rows are gone.
+        marks = self.spark.createDataFrame([(year,) for year in years], "year int")
+        rows = df.withColumn("year", F.year(self.date)).unionByName(marks, allowMissingColumns=True)
+        return self.write(rows, "year")
+
+
 class BatchLog:
     """An append-only table whose rows arrive in batches, one folder per batch id.
 

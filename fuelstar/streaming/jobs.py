@@ -4,8 +4,8 @@ Every stream keeps two kinds of state, both in the shared work folder: the
 stream checkpoint (which files were consumed) and keyed "newest wins" state
 (``fuelstar.streaming.state``). A micro-batch writes only its own winners, so
 the final result does not depend on how files were split into batches or on
-their arrival order, and replaying a batch changes nothing. Fact snapshots
-are written once per run, after the stream has caught up.
+their arrival order, and replaying a batch changes nothing. The facts are
+written once per run, after the stream has caught up.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from fuelstar.functions.numbers import round_half_away
 from fuelstar.operators.constraints import judge_file_constraints, region_keys
 from fuelstar.operators.ledger import unprocessed
-from fuelstar.operators.merge import FACT_COLUMNS, FACT_VALUE_TYPE, latest_per_key, upsert
+from fuelstar.operators.merge import FACT_VALUE_TYPE, latest_per_key
 from fuelstar.operators.weighting import load_weights
 from fuelstar.plans.store import FactStore, store_root
 from fuelstar.sources.extracts import judge_extracts
@@ -65,8 +65,8 @@ def stream_load_series(spark: SparkSession, data_dir: str, files_per_batch: int
 
     Each micro-batch judges its files like the batch load, keeps the newest
     record per key, and merges those winners into a winners table by file age,
-    so a late-arriving older file never overrides a newer one. The fact store
-    snapshot is the base store with all winners applied. Rejects and ledger rows
+    so a late-arriving older file never overrides a newer one. The facts are
+    the base store with all winners applied. Rejects and ledger rows
     are written per batch id, after the data.
     """
     t = Tables(spark, data_dir)
@@ -94,20 +94,20 @@ def stream_load_series(spark: SparkSession, data_dir: str, files_per_batch: int
         judged.unpersist()
 
     run_available(_stream_source(spark, t, "landed_extracts", files_per_batch), f"{root}/checkpoint", sink)
-    return _publish_facts(store, winners, t, lambda w: w.select(*FACT_KEYS, "value", "region_key"))
+    return _publish_facts(store, winners, lambda w: w.select(*FACT_KEYS, "value", "region_key"))
 
 
-def _publish_facts(store: FactStore, winners: NewestWins, t: Tables, as_batch) -> DataFrame:
-    """Compact the winners and write one fact snapshot, unless one with the same winners was finished before.
+def _publish_facts(store: FactStore, winners: NewestWins, as_batch) -> DataFrame:
+    """Compact the winners and merge them into the facts, unless a run with the same winners was finished before.
 
-    The epoch that a snapshot covers is recorded after it is written, so a run
+    The epoch that the facts cover is recorded after it is written, so a run
     that stopped anywhere in between is made up for by the next one.
     """
     winners.compact()
     current = winners.read()
     covered = f"epoch-{winners.through()}"
     if current is not None and not store.published_log.has(covered):
-        store.facts.write(upsert(t.observations.select(*FACT_COLUMNS), as_batch(current)))
+        store.merge(as_batch(current))
         store.published_log.write(store.spark.range(1), covered)
     return store.current_facts()
 
@@ -159,7 +159,7 @@ def stream_load_reports(spark: SparkSession, data_dir: str, files_per_batch: int
 
     run_available(_stream_source(spark, t, "report_files", files_per_batch), f"{root}/checkpoint", sink)
     return _publish_facts(
-        store, winners, t,
+        store, winners,
         lambda w: w.select(*FACT_KEYS, round_half_away(F.col("mean")).cast(FACT_VALUE_TYPE).alias("value"), "region_key"),
     )
 

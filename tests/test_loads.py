@@ -73,6 +73,32 @@ def test_load_twice_changes_nothing(spark, scratch):
     assert store.facts.latest_version() == 1
 
 
+def test_a_change_writes_only_its_year(spark, scratch):
+    t = Tables(spark, data_dir("sf0.001"))
+    store = FactStore(spark, t, f"{scratch}/store")
+    before = {(r.series_id, r.period): r for r in store.current_facts().collect()}
+    old = min((r for r in before.values() if r.value is not None), key=lambda r: (r.period, r.series_id))
+    change = lambda value: spark.createDataFrame([(old.series_id, old.period, value, 99)], "series_id string, period date, value decimal(18,6), region_key int")
+
+    assert not store.merge(change(old.value)) and store.facts.latest_version() is None
+    assert store.merge(change(old.value + 1)) and store.merge(change(None))
+    assert list(store.facts.folders(1)) == list(store.facts.folders()) == [old.period.year]
+    for version, value in ((0, old.value), (1, old.value + 1), (2, None)):
+        rows = {(r.series_id, r.period): r for r in store.current_facts(version).collect()}
+        assert rows.pop((old.series_id, old.period)) == (old.series_id, old.region_key, old.period, value)
+        assert rows == {key: row for key, row in before.items() if key != (old.series_id, old.period)}
+
+
+def test_a_year_can_become_empty(spark, scratch):
+    t = Tables(spark, data_dir("sf0.01"))
+    store = FactStore(spark, t, f"{scratch}/store")
+    year = t.observations.selectExpr("max(year(period))").first()[0]
+    store.replace_years(store.current_facts(years=[year]).limit(0), [year])
+    left = store.current_facts()
+    assert left.where(f"year(period) = {year}").isEmpty()
+    assert left.count() == t.observations.where(f"year(period) <> {year}").count() > 0
+
+
 def test_replay_after_crash_before_ledger(spark, scratch):
     folder = data_dir("sf0.01")
     t = Tables(spark, folder)
@@ -82,7 +108,7 @@ def test_replay_after_crash_before_ledger(spark, scratch):
     batch = batch_id(step.candidates, "price")
     # Stop after the rejects and facts are written, before the ledger.
     store.rejects_log("price").write(step.rejects, batch)
-    store.facts.write(upsert(store.current_facts(), step.winners))
+    store.merge(step.winners)
     crashed = sorted(store.current_facts().collect())
     replay = series_load(store.current_ledger(), t.landed_extracts, t.series_catalog,
                          store.current_regions(), "price")
