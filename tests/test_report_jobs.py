@@ -171,3 +171,18 @@ def test_report_member_coverage(spark, world):
         for x in reports.report_member_coverage(spark, folder).collect()
     }
     assert got == expected
+
+
+def test_only_new_downloads_are_judged_again(spark, scratch):
+    whole = spark.read.parquet(f"{data_dir('odd')}/report_files.parquet")
+    spark.read.parquet(f"{data_dir('odd')}/area_weights.parquet").write.parquet(f"{scratch}/area_weights.parquet")
+    key = ["url", "fetched_at", "product", "name", "reason", "week_end"]
+    judged = lambda: reports.judged_reports(spark, scratch).select(*key).distinct()
+    early = whole.where("fetched_at < '2015-01-01'")
+    early.write.parquet(f"{scratch}/report_files.parquet")
+    first = judged()
+    folders = len(first.inputFiles())
+    assert first.count() == early.where("status = 200").select(*key[:4]).distinct().count() > 0
+    whole.where("fetched_at >= '2015-01-01'").write.mode("append").parquet(f"{scratch}/report_files.parquet")
+    assert sorted(map(str, judged().collect())) == sorted(map(str, reports.judged_reports(spark, data_dir("odd")).select(*key).distinct().collect()))
+    assert len(judged().inputFiles()) > folders and judged().count() == whole.where("status = 200").select(*key[:4]).distinct().count()
