@@ -5,8 +5,10 @@ predicts the masked one. The sum over a text of the log-probability of each of
 its words is the text's score; fluent text scores higher per word than scrambled
 or foreign text.
 
-The network predicts frequent words one by one and rare words as groups; a rare
-word's probability is that of its group times the word's share of the group.
+A word is predicted in two steps, first its class and then the word within the
+class, so a word costs two short lists of outputs instead of one for the whole
+vocabulary. Rare words are predicted as groups; a rare word's probability is that of
+its group times the word's share of the group.
 
 Everything is learned from the whole table. The vocabulary comes from the word
 counts of all texts and grows with the number of different words. Training runs in rounds over disjoint shares of the texts:
@@ -16,6 +18,7 @@ copies are averaged in a tree, so no step holds more than a few of them.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
@@ -46,7 +49,14 @@ SLICE_SCHEMA = (
 
 
 def _shapes(tokens: int) -> dict[str, tuple[int, ...]]:
-    return {"inner": (len(OFFSETS), tokens, HIDDEN), "shift": (HIDDEN,), "outer": (HIDDEN, tokens), "prior": (tokens,)}
+    """Shapes of the weights. Tokens are in order of frequency, and each run of ``size`` of them is a class."""
+    size = max(1, math.isqrt(max(0, tokens - 1)) + 1)
+    classes = -(-tokens // size)
+    return {
+        "inner": (len(OFFSETS), tokens, HIDDEN), "shift": (HIDDEN,),
+        "class": (HIDDEN, classes), "class_prior": (classes,),
+        "word": (classes, HIDDEN, size), "word_prior": (classes, size),
+    }
 
 
 def _codes(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -89,23 +99,43 @@ class WindowModel:
         return padded, places
 
 
-def _predict(w: dict[str, np.ndarray], padded: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hidden layer and log-probabilities of all tokens at each place, from the words around it."""
-    hidden = np.tanh(w["shift"] + sum(w["inner"][i][padded[places + off]] for i, off in enumerate(OFFSETS)))
-    scores = hidden @ w["outer"]
-    scores += w["prior"]
+def _hidden(w: dict[str, np.ndarray], padded: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """What the words around each place say about it."""
+    return np.tanh(w["shift"] + sum(w["inner"][i][padded[places + off]] for i, off in enumerate(OFFSETS)))
+
+
+def _choices(w: dict[str, np.ndarray], tokens: np.ndarray) -> Iterator[tuple]:
+    """The choices that lead to ``tokens``: of the class for all of them, then of the word for those of each class.
+
+    Yields (rows, wanted output of each, name of the weights, class or ``...``).
+    """
+    classes, words = np.divmod(tokens, w["word_prior"].shape[1])
+    yield slice(None), classes, "class", ...
+    order = np.argsort(classes.astype(np.int16), kind="stable")
+    bounds = np.searchsorted(classes[order], np.arange(len(w["word"]) + 1))
+    for i in np.flatnonzero(np.diff(bounds)).tolist():
+        rows = order[bounds[i] : bounds[i + 1]]
+        yield rows, words[rows], "word", i
+
+
+def _outputs(w: dict[str, np.ndarray], hidden: np.ndarray, name: str, part) -> np.ndarray:
+    """Scores of all outputs of one choice, the largest of each row being zero."""
+    scores = hidden @ w[name][part]
+    scores += w[f"{name}_prior"][part]
     scores -= scores.max(axis=1, keepdims=True)
-    return hidden, scores
+    return scores
 
 
 def log_probabilities(w: dict[str, np.ndarray], padded: np.ndarray, places: np.ndarray) -> np.ndarray:
     """Log-probability of the token at each place given its neighbours."""
-    out = np.empty(len(places))
+    out = np.zeros(len(places))
     for first in range(0, len(places), 8 * BATCH):
         part = places[first : first + 8 * BATCH]
-        _, scores = _predict(w, padded, part)
-        own = scores[np.arange(len(part)), padded[part]]
-        out[first : first + len(part)] = own - np.log(np.exp(scores, out=scores).sum(axis=1))
+        hidden, sums = _hidden(w, padded, part), out[first : first + 8 * BATCH]
+        for rows, wanted, name, choice in _choices(w, padded[part]):
+            scores = _outputs(w, hidden[rows], name, choice)
+            own = scores[np.arange(len(wanted)), wanted]
+            sums[rows] += own - np.log(np.exp(scores, out=scores).sum(axis=1))
     return out
 
 
@@ -123,17 +153,23 @@ def _train(w: dict[str, np.ndarray], batches: Iterator[pa.RecordBatch], model: W
             seen += len(places)
             for first in range(0, len(places), BATCH):
                 part = places[first : first + BATCH]
-                hidden, scores = _predict(w, padded, part)
-                error = np.exp(scores, out=scores)
-                error /= error.sum(axis=1, keepdims=True)
-                error[np.arange(len(part)), padded[part]] -= 1
-                error /= len(part)
-                back = (error @ w["outer"].T) * (1 - hidden**2)
+                hidden = _hidden(w, padded, part)
+                slopes, back = {n: np.zeros_like(w[n]) for n in ("class", "class_prior", "word", "word_prior")}, np.zeros_like(hidden)
+                for rows, wanted, name, choice in _choices(w, padded[part]):
+                    error = _outputs(w, hidden[rows], name, choice)
+                    np.exp(error, out=error)
+                    error /= error.sum(axis=1, keepdims=True)
+                    error[np.arange(len(wanted)), wanted] -= 1
+                    error /= len(part)
+                    back[rows] += error @ w[name][choice].T
+                    slopes[name][choice] = hidden[rows].T @ error
+                    slopes[f"{name}_prior"][choice] = error.sum(axis=0)
+                back *= 1 - hidden**2
                 inner = np.empty_like(w["inner"])
                 for i, off in enumerate(OFFSETS):
                     cells = padded[part + off][:, None] * HIDDEN + np.arange(HIDDEN)
                     inner[i] = np.bincount(cells.ravel(), back.ravel(), inner[i].size).reshape(inner[i].shape)
-                slopes = {"inner": inner, "shift": back.sum(axis=0), "outer": hidden.T @ error, "prior": error.sum(axis=0)}
+                slopes |= {"inner": inner, "shift": back.sum(axis=0)}
                 step += 1
                 for name, slope in slopes.items():
                     fast[name] += 0.1 * (slope - fast[name])
@@ -174,8 +210,13 @@ def train_model(docs: DataFrame, counts: DataFrame) -> WindowModel:
     # Before training the network knows how frequent each word is.
     share = 0.5 + np.concatenate([[0], [row.n for row in frequent], sizes])
     random = np.random.default_rng(11)
-    weights = {name: random.normal(0, 0.05, shape).astype(np.float32) for name, shape in _shapes(len(share)).items()}
-    weights["prior"] = np.log(share / share.sum()).astype(np.float32)
+    shapes = _shapes(len(share))
+    weights = {name: random.normal(0, 0.05, shape).astype(np.float32) for name, shape in shapes.items()}
+    # Outputs without a token are never wanted.
+    table = np.full(shapes["word_prior"], 1e-9)
+    table.flat[: len(share)] = share
+    weights["class_prior"] = np.log(table.sum(axis=1) / share.sum()).astype(np.float32)
+    weights["word_prior"] = np.log(table / table.sum(axis=1, keepdims=True)).astype(np.float32)
     model = WindowModel(codes[order], order + 1, sizes, weights)
 
     schema = "copy long, seen long, weights binary"

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from fuelstar.llm.language_model import RARE, count_words, pseudo_likelihood, train_model
+from fuelstar.llm.language_model import RARE, _shapes, count_words, log_probabilities, pseudo_likelihood, train_model
 from fuelstar.llm.quality import fit_quality, quality
 from fuelstar.llm.toxicity import NEIGHBOURS, fit_nearest_examples, toxicity
 from fuelstar.llm.words import code_of
@@ -92,6 +92,25 @@ def test_rare_words_have_their_own_probability(spark):
     assert got[2].log_prob - got[3].log_prob == pytest.approx(np.log(41 / 2), abs=1e-4)
 
 
+def test_log_probabilities_equal_a_plain_computation():
+    tokens, random = 23, np.random.default_rng(4)
+    w = {name: random.normal(0, 1, shape) for name, shape in _shapes(tokens).items()}
+    padded = np.concatenate([[0, 0], random.integers(0, tokens, 40), [0, 0]])
+    got = log_probabilities(w, padded, np.arange(2, 42))
+    size = w["word_prior"].shape[1]
+    for place in range(2, 42):
+        around = [w["inner"][i][padded[place + off]] for i, off in enumerate((-2, -1, 1, 2))]
+        hidden = np.tanh(w["shift"] + np.sum(around, axis=0))
+        kinds = np.exp(hidden @ w["class"] + w["class_prior"])
+        every = [
+            kinds[t // size] / kinds.sum() * np.exp(hidden @ w["word"][t // size] + w["word_prior"][t // size])[t % size]
+            / np.exp(hidden @ w["word"][t // size] + w["word_prior"][t // size]).sum()
+            for t in range(w["word_prior"].size)
+        ]
+        assert sum(every) == pytest.approx(1)
+        assert got[place - 2] == pytest.approx(np.log(every[padded[place]]))
+
+
 def test_vocabulary_grows_with_the_words(spark):
     few, many = (documents(spark, [" ".join(f"word{i}" for i in range(n))]) for n in (1000, 30_000))
     few, many = (len(train_model(docs, count_words(docs)).words) for docs in (few, many))
