@@ -3,6 +3,16 @@
 from __future__ import annotations
 
 from pathlib import Path
+from typing import NamedTuple
+
+
+class Template(NamedTuple):
+    """A licence text to look for, and the phrases of it that a match must hold word for word."""
+
+    name: str
+    text: str
+    phrases: tuple[str, ...] = ()
+
 
 # Ways to open a short notice, and the names that follow.
 OPENINGS = ("Licensed under", "Released under", "Distributed under", "Available under", "This work is licensed under")
@@ -12,6 +22,7 @@ NAMES = {
     "Apache-2.0": "the Apache License, Version 2.0",
     "BSD-2-Clause": "the BSD 2-Clause License",
     "BSD-3-Clause": "the BSD 3-Clause License",
+    "BSD-4-Clause": "the BSD 4-Clause License",
     "MPL-2.0": "the Mozilla Public License, version 2.0",
     "GPL-2.0": "the GNU General Public License, version 2",
     "GPL-3.0": "the GNU General Public License, version 3",
@@ -32,6 +43,8 @@ that the following conditions are met: 1. Redistributions of source code must re
 list of conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright
 notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with
 the distribution. """
+_BSD_NAMES = """Neither the name of the copyright holder nor the names of its contributors may be used to endorse or
+promote products derived from this software without specific prior written permission. """
 _BSD_END = """THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED
 WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE
 ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL,
@@ -43,10 +56,9 @@ SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
 # Whole short licences, and the headers by which source files name a longer one.
 BODIES = {
     "BSD-2-Clause": _BSD_START + _BSD_END,
-    "BSD-3-Clause": _BSD_START
-    + """3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote
-products derived from this software without specific prior written permission. """
-    + _BSD_END,
+    "BSD-3-Clause": f"{_BSD_START}3. {_BSD_NAMES}{_BSD_END}",
+    "BSD-4-Clause": f"""{_BSD_START}3. All advertising materials mentioning features or use of this software must display
+the following acknowledgement: This product includes software developed by the organization. 4. {_BSD_NAMES}{_BSD_END}""",
     "MPL-2.0": """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the
 MPL was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/.""",
     "LGPL-2.1": """This library is free software; you can redistribute it and/or modify it under the terms of the GNU
@@ -87,8 +99,29 @@ option) any later version.""",
 }
 
 
-def license_templates() -> list[tuple[str, str]]:
-    """(SPDX identifier, text) of every notice, whole licence and header."""
-    notices = [(spdx, f"{opening} {name}") for spdx, name in NAMES.items() for opening in OPENINGS]
+# Words of the headers in BODIES that name the licence and its version.
+HEADER_NAMES = {
+    "MPL-2.0": ("Mozilla Public License, v. 2.0",),
+    "LGPL-2.1": ("GNU Lesser General Public License", "version 2.1 of the License"),
+    "LGPL-3.0": ("GNU Lesser General Public License", "version 3 of the License"),
+    "AGPL-3.0": ("GNU Affero General Public License", "version 3 of the License"),
+    "Apache-2.0": ("Apache License, Version 2.0",),
+    "GPL-3.0": ("GNU General Public License", "version 3 of the License"),
+    "GPL-2.0": ("GNU General Public License", "version 2 of the License"),
+}
+# The title of a whole licence that another one repeats almost word for word.
+TITLES = {"GPL-3.0": ("GNU General Public License Version 3, 29 June 2007",)}
+
+
+def license_templates() -> list[Template]:
+    """Every notice, whole licence and header, under its SPDX identifier.
+
+    Notices and headers differ from those of other licences in a name or number
+    alone, so these words must stand in a text exactly.
+    """
+    notices = [
+        Template(spdx, f"{opening} {name}", (name.removeprefix("the "),)) for spdx, name in NAMES.items() for opening in OPENINGS
+    ]
     files = sorted((Path(__file__).parent / "license_files").glob("*.txt"))
-    return notices + [(file.stem, file.read_text(encoding="utf-8")) for file in files] + list(BODIES.items())
+    whole = [Template(file.stem, file.read_text(encoding="utf-8"), TITLES.get(file.stem, ())) for file in files]
+    return notices + whole + [Template(spdx, text, HEADER_NAMES.get(spdx, ())) for spdx, text in BODIES.items()]

@@ -4,11 +4,17 @@ The word triples of every longer licence template are thinned out by winnowing:
 each few neighbouring triples only the one with the smallest code is kept. These
 fingerprints form an inverted index in which every triple of a document is
 looked up. Where some match, the template is aligned with the words around the
-place, allowing a band of insertions, omissions and changed words.
+place, allowing a band of insertions, omissions and changed words. Where more than
+a band's width was inserted or left out, the stretches before and after it are found
+apart; those that follow each other in the template as they do in the text are one match.
+
+Some templates differ from others by a name or a number alone. Such words must stand
+in the text exactly; only the rest of a template may be changed.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -17,8 +23,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fuelstar.llm.license_texts import license_templates
-from fuelstar.llm.words import ALPHANUMERIC, find_words, lower_ascii, text_slices, word_codes
+from fuelstar.llm.license_texts import Template, license_templates
+from fuelstar.llm.words import ALPHANUMERIC, code_of, find_words, lower_ascii, text_slices, word_codes
 from fuelstar.sources.tables import read_table
 
 TRIPLE = 3
@@ -29,7 +35,12 @@ WINNOW = 4
 SHORT = 50
 # Words that an alignment may gain or lose on its way.
 BAND = 12
-MATCH_TYPE = "array<struct<license:string,coverage:double,start:long,end:long>>"
+# A stretch of a long template counts from this share of its words on.
+STRETCH = 0.03
+# Ways to write a word of a name.
+SPELLINGS = {"license": ("license", "licence"), "version": ("version", "v")}
+SPAN_TYPE = "struct<start:long,end:long>"
+MATCH_TYPE = f"array<struct<license:string,coverage:double,start:long,end:long,spans:array<{SPAN_TYPE}>>>"
 
 
 def _triples(codes: np.ndarray) -> np.ndarray:
@@ -57,11 +68,12 @@ class TemplateIndex:
     prints: np.ndarray
     template: np.ndarray
     place: np.ndarray
+    phrases: list[list[list[np.ndarray]]]
 
     @classmethod
-    def of(cls, templates: list[tuple[str, str]]) -> TemplateIndex:
+    def of(cls, templates: list[Template]) -> TemplateIndex:
         names, words, prints = [], [], []
-        for name, text in templates:
+        for name, text, _ in templates:
             for data, rows in text_slices(pa.array([text])):
                 data = lower_ascii(data)
                 starts, ends, _ = find_words(data, rows, ALPHANUMERIC)
@@ -73,7 +85,19 @@ class TemplateIndex:
             words.append(codes)
         prints.sort()
         code, template, place = zip(*prints)
-        return cls(names, words, np.array(code, np.uint64), np.array(template), np.array(place))
+        spelled = lambda word: np.array([code_of(way) for way in SPELLINGS.get(word, (word,))], np.uint64)
+        phrases = [[[spelled(word) for word in re.findall("[a-z0-9]+", p.lower())] for p in t.phrases] for t in templates]
+        return cls(names, words, np.array(code, np.uint64), np.array(template), np.array(place), phrases)
+
+    def named(self, template: int, words: np.ndarray) -> bool:
+        """Whether ``words`` hold every phrase that tells the template from others."""
+        for phrase in self.phrases[template]:
+            begins = np.arange(len(words) - len(phrase) + 1)
+            for i, ways in enumerate(phrase):
+                begins = begins[np.isin(words[begins + i], ways)]
+            if not len(begins):
+                return False
+        return True
 
     def candidates(self, triples: np.ndarray) -> Iterator[tuple[int, int]]:
         """(template, place where it would begin) for every group of nearby fingerprint hits."""
@@ -121,25 +145,64 @@ def align(template: np.ndarray, words: np.ndarray, begin: int, least: float = 0)
     return best % score // match, padded + best % match, end
 
 
-def _find(words: np.ndarray, index: TemplateIndex, coverage: float) -> list[tuple[int, float, int, int]]:
-    """(template, coverage, first word, end word) of the licences in one document; of overlapping ones the fullest."""
-    found = []
+@dataclass
+class Match:
+    """A template's matched words and the stretches of the document that hold them, as (first word, end word)."""
+
+    template: int
+    matched: int
+    spans: list[tuple[int, int]]
+
+
+def _stretches(words: np.ndarray, index: TemplateIndex, coverage: float) -> Iterator[Match]:
+    """Whole matches, and chains of stretches that follow each other in text and template."""
+    begins: dict[int, list[int]] = {}
     for template, begin in index.candidates(_triples(words)):
-        matched, first, end = align(index.words[template], words, begin, int(coverage * len(index.words[template])))
-        share = matched / len(index.words[template])
-        if share >= coverage:
-            found.append((-matched, -share, first, end, template))
-    kept: list[tuple[int, float, int, int]] = []
-    for _, share, first, end, template in sorted(found):
-        if all(end <= a or first >= b for _, _, a, b in kept):
-            kept.append((template, -share, first, end))
-    return sorted(kept, key=lambda match: match[2])
-
-
-def licenses(text: Column, templates: list[tuple[str, str]], coverage: float = 0.85) -> Column:
+        begins.setdefault(template, []).append(begin)
+    for template, places in begins.items():
+        text = index.words[template]
+        # In a short template a few words in a row mean little, so it is only looked for in one piece.
+        least = coverage if len(text) <= SHORT else STRETCH
+        found = []
+        for begin in places:
+            matched, first, end = align(text, words, begin, int(least * len(text)))
+            if matched >= least * len(text):
+                found.append((first, end, matched, first - begin, end - begin))
+        chain = None
+        for first, end, matched, opens, closes in sorted(set(found)):
+            if chain and first < chain.spans[-1][1]:
+                continue
+            if chain and matched < coverage * len(text) and opens >= reached - BAND:
+                chain.matched += matched
+                chain.spans.append((first, end))
+            else:
+                if chain:
+                    yield chain
+                chain = Match(template, matched, [(first, end)])
+            reached = closes
+        if chain:
+            yield chain
+
+
+def _find(words: np.ndarray, index: TemplateIndex, coverage: float) -> list[Match]:
+    """The licences in one document in their order; of overlapping ones the fullest."""
+    found = []
+    for match in _stretches(words, index, coverage):
+        inside = np.concatenate([words[first:end] for first, end in match.spans])
+        if match.matched >= coverage * len(index.words[match.template]) and index.named(match.template, inside):
+            found.append(match)
+    kept: list[Match] = []
+    for match in sorted(found, key=lambda m: (-m.matched, -m.matched / len(index.words[m.template]), m.spans, m.template)):
+        if all(end <= a or first >= b for other in kept for a, b in other.spans for first, end in match.spans):
+            kept.append(match)
+    return sorted(kept, key=lambda match: match.spans)
+
+
+def licenses(text: Column, templates: list[Template], coverage: float = 0.85) -> Column:
     """Column of the licences found in each text: name, matched share of the template, and characters from start to end.
 
-    ``templates`` are (name, text) pairs of at least three words. Words are
+    ``spans`` has one entry, or one for each stretch if something long was inserted.
+    ``templates`` have at least three words each. Words are
     compared with A-Z in lower case and without punctuation. A null or empty text has no licences.
     """
     index = TemplateIndex.of(templates)
@@ -160,18 +223,20 @@ def licenses(text: Column, templates: list[tuple[str, str]], coverage: float = 0
                     # Characters are counted by their first bytes.
                     chars = np.cumsum(data[rows[row] : rows[row + 1]] & 0xC0 != 0x80) if matches else None
                     where = lambda byte: int(chars[byte - rows[row] - 1]) if byte > rows[row] else 0
-                    out.append(
-                        [
-                            {
-                                "license": index.names[template],
-                                "coverage": share,
-                                "start": where(starts[bounds[row] + first]),
-                                "end": where(ends[bounds[row] + end - 1]),
-                            }
-                            for template, share, first, end in matches
-                        ]
-                    )
-            item = pa.struct([("license", pa.string()), ("coverage", pa.float64()), ("start", pa.int64()), ("end", pa.int64())])
+                    found = []
+                    for match in matches:
+                        first = bounds[row]
+                        spans = [{"start": where(starts[first + a]), "end": where(ends[first + b - 1])} for a, b in match.spans]
+                        found.append({
+                            "license": index.names[match.template],
+                            "coverage": min(1.0, match.matched / len(index.words[match.template])),
+                            "start": spans[0]["start"],
+                            "end": spans[-1]["end"],
+                            "spans": spans,
+                        })
+                    out.append(found)
+            place = [("start", pa.int64()), ("end", pa.int64())]
+            item = pa.struct([("license", pa.string()), ("coverage", pa.float64()), *place, ("spans", pa.list_(pa.struct(place)))])
             yield pa.array(out, pa.list_(item))
 
     return run.asNondeterministic()(text)

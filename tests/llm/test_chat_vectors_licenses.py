@@ -3,14 +3,15 @@
 import hashlib
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from fuelstar.llm import embeddings
 from fuelstar.llm.chat import example_texts, expand_replies, format_turns, read_back
 from fuelstar.llm.embeddings import near_duplicate_vectors
 from fuelstar.llm.license_texts import license_templates
-from fuelstar.llm.licenses import TemplateIndex, _find, _triples, licenses
-from tests.llm.rows import ODD_TEXTS, documents
+from fuelstar.llm.licenses import TemplateIndex, _find, _triples, align, licenses
+from tests.llm.rows import ODD_TEXTS, documents, prose
 
 # Made-up turns; some try to open or close a turn themselves.
 TURNS = [
@@ -72,8 +73,7 @@ def test_vector_links_equal_comparison_of_all_pairs(spark, monkeypatch):
 
 
 def test_licences_with_changed_words_and_places(spark):
-    mit = dict(license_templates()[::-1])["MIT"]
-    body = license_templates()[-5][1]
+    body = next(t.text for t in license_templates() if t.name == "MIT" and len(t.text) > 99)
     texts = [
         "É text.\nReleased under the MIT License. More.",
         "nothing here is released under the terms of anyone",
@@ -81,7 +81,6 @@ def test_licences_with_changed_words_and_places(spark):
         "Licensed under CC BY-NC 4.0, and licensed under the Apache license version 2.0",
         *ODD_TEXTS,
     ]
-    assert mit
     got = {r.doc_id: r.m for r in documents(spark, texts).select("doc_id", licenses(F.col("text"), license_templates()).alias("m")).collect()}
     names = [[match["license"] for match in got[i]] for i in range(len(texts))]
     assert names[:4] == [["MIT"], [], ["MIT"], ["CC-BY-NC-4.0", "Apache-2.0"]]
@@ -91,14 +90,67 @@ def test_licences_with_changed_words_and_places(spark):
     assert 0.9 < got[2][0]["coverage"] < 1
 
 
-def test_notices_are_found_with_any_one_word_changed():
+def test_any_one_word_may_change_but_those_of_the_name():
     index = TemplateIndex.of(license_templates())
     for template, notice in enumerate(index.words):
         for place in range(len(notice) if 0.85 * len(notice) <= len(notice) - 1 and len(notice) <= 50 else 0):
             changed = notice.copy()
             changed[place] = 1
             assert template in {found for found, _ in index.candidates(_triples(changed))}, (index.names[template], place)
-            assert _find(changed, index, 0.85), (index.names[template], place)
+            names = {index.names[match.template] for match in _find(changed, index, 0.85)}
+            assert (index.names[template] in names) == index.named(template, changed), (index.names[template], place)
+            assert names <= {index.names[template]}
+
+
+@pytest.mark.parametrize("notice", [
+    "This work is licensed under the Zlib License", "Licensed under the BSD 5-Clause License", "Licensed under CC BY-SA 3.0",
+    "Distributed under the GNU General Public License, version 1", "Released under the MIT No Attribution License",
+])
+def test_other_licences_are_not_taken_for_known_ones(spark, notice):
+    docs = documents(spark, [notice, f"{prose(1, 40)}. {notice}. {prose(2, 40)}"])
+    assert {len(r.m) for r in docs.select(licenses(F.col("text"), license_templates()).alias("m")).collect()} == {0}
+
+
+def test_a_licence_with_a_long_insertion_is_one_match(spark):
+    text = next(t.text for t in license_templates() if t.name == "GPL-3.0" and len(t.text) > 9999)
+    half = text.index(" ", len(text) // 2)
+    (match,) = documents(spark, [text[:half] + " " + prose(3, 30) + text[half:]]).select(
+        licenses(F.col("text"), license_templates()).alias("m")
+    ).first().m
+    assert match.license == "GPL-3.0" and match.coverage > 0.99
+    (a, b), (c, d) = match.spans
+    assert (a, d) == (match.start, match.end) and abs(b - half) < 30 and 100 < c - b < 400
+
+
+def test_a_licence_of_another_title_is_not_the_known_one(spark):
+    """Made up: the text of one licence under the title and name of its sister."""
+    text = next(t.text for t in license_templates() if t.name == "GPL-3.0" and len(t.text) > 9999)
+    sister = text.replace("GNU GENERAL", "GNU AFFERO GENERAL").replace("GNU General", "GNU Affero General")
+    found = documents(spark, [sister]).select(licenses(F.col("text"), license_templates()).alias("m")).first().m
+    assert {match.license for match in found} <= {"AGPL-3.0"}
+
+
+def plain_alignment(template, words):
+    """Best local alignment as (matched, first, end), by the whole table of scores."""
+    row, best = [(0, 0, j) for j in range(len(words) + 1)], (0, 0, 0, 0)
+    add = lambda cell, score, match=0: (cell[0] + score, cell[1] + match, cell[2])
+    for word in template:
+        new = [max(add(row[0], -1), (0, 0, 0))]
+        for j, other in enumerate(words, 1):
+            step = add(row[j - 1], 2, 1) if word == other else add(row[j - 1], -1)
+            new.append(max(step, add(row[j], -1), add(new[-1], -1), (0, 0, j)))
+        row = new
+        best = max(best, *[(*cell[:2], cell[2], j) for j, cell in enumerate(row)], key=lambda cell: cell[:2])
+    return best[1]
+
+
+def test_alignment_equals_the_whole_table():
+    pick = np.random.default_rng(8)
+    for _ in range(200):
+        template, words = pick.integers(1, 5, 8).astype(np.uint64), pick.integers(1, 5, 8).astype(np.uint64)
+        matched, first, end = align(template, words, 0)
+        assert matched == plain_alignment(template.tolist(), words.tolist())
+        assert 0 <= first <= end <= 8
 
 
 def test_whole_licences_are_told_apart():
@@ -106,7 +158,7 @@ def test_whole_licences_are_told_apart():
     for name, words in zip(index.names, index.words):
         if len(words) > 50:
             (found,) = _find(np.concatenate([np.arange(40, dtype=np.uint64), words]), index, 0.85)
-            assert (index.names[found[0]], *found[1:]) == (name, 1, 40, 40 + len(words))
-    assert {"BSD-2-Clause", "BSD-3-Clause", "MIT", "ISC", "MPL-2.0", "LGPL-2.1", "LGPL-3.0", "AGPL-3.0"} <= {
+            assert (index.names[found.template], found.matched, found.spans) == (name, len(words), [(40, 40 + len(words))])
+    assert {"BSD-2-Clause", "BSD-3-Clause", "MIT", "ISC", "MPL-2.0", "LGPL-2.1", "LGPL-3.0"} <= {
         name for name, words in zip(index.names, index.words) if len(words) > 100
     }
