@@ -11,12 +11,13 @@ number of passes over a benchmark.
 
 from __future__ import annotations
 
+import string
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fuelstar.llm.shared import keep
@@ -299,14 +300,27 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, window_words: int =
     ).drop("segment", "document")
 
 
+def _plain_words(text: Column) -> Column:
+    """The words of a text as the index sees them."""
+    upper, lower = string.ascii_uppercase, string.ascii_lowercase
+    return F.regexp_extract_all(F.translate(text, upper, lower), F.lit(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"), 0)
+
+
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int = 10) -> DataFrame:
     """Drop the rows of ``docs`` whose text holds any ``window_words`` consecutive words of a benchmark item.
 
-    Equal texts share their verdict, so rows are told apart by a hash of the text and need no id.
+    An item of fewer words, such as a plain "Yes.", only drops texts that consist of
+    just these words. Equal texts share their verdict, so rows are told apart by a
+    hash of the text and need no id.
     """
-    key = F.xxhash64("text")
-    found = benchmark_overlap(docs.select(key.alias("doc_id"), "text"), benchmark, window_words, slop=0)
-    hit = found.where("n_hit > 0").select(F.col("doc_id").alias("hit_text")).distinct()
+    key, words = F.xxhash64("text"), _plain_words(F.col("text"))
+    whole = benchmark.where(F.size(words) >= window_words)
+    found = benchmark_overlap(docs.select(key.alias("doc_id"), "text"), whole, window_words, slop=0)
+    hit = found.where("n_hit > 0").select(F.col("doc_id").alias("hit_text"))
+    is_short = F.size(words).between(1, window_words - 1)
+    short = benchmark.where(is_short).select(F.array_join(words, " ").alias("words")).distinct()
+    same = docs.where(is_short).select(key.alias("hit_text"), F.array_join(words, " ").alias("words")).join(short, "words", "left_semi")
+    hit = hit.union(same.select("hit_text")).distinct()
     return docs.join(hit, F.xxhash64(docs["text"]) == hit["hit_text"], "left_anti")
 
 
