@@ -1,11 +1,12 @@
-"""Pack texts into training sequences of several permitted lengths with little padding.
+"""Pack texts into training sequences of several permitted lengths at the least cost.
 
 Best-fit decreasing for bins of variable size. Pieces are placed from the
 longest to the shortest, each into the open bin it fills best. When none fits, a
-new bin is opened in the size that costs least for the tokens it can still be
-filled with. All permitted sizes take part: the packing is made once for every
-largest size that may be opened, and the cheapest one counts. In the end, every
-bin shrinks to the smallest permitted length that holds its contents.
+new bin is opened in the size that costs least for each token it will hold, which
+is found by filling every permitted size with the pieces still to place. A long
+sequence wastes less room, but its attention costs more for every token, so the
+lengths share the work. In the end, every bin shrinks to the smallest permitted
+length that holds its contents.
 
 The table is packed in groups of bounded size, dealt out at random, so that no
 task depends on the number of rows; a group is large enough that its last,
@@ -27,49 +28,70 @@ from fuelstar.llm.token_counts import default_tokenizer, token_count
 from fuelstar.sources.tables import read_table
 
 SEQUENCE_LENGTHS = (512, 1024, 2048, 4096)
-# Cost of a sequence beside its length, in tokens: a training step has a fixed part.
+# Costs are in tokens of a short sequence. Every sequence has a fixed part, and attention
+# doubles the cost of a token in a sequence of ATTENTION_LENGTH tokens (12 times the width of
+# the model, here 2,048, for causal attention).
 SEQUENCE_COST = 16
+ATTENTION_LENGTH = 24_576
 # About so many pieces are packed together.
 GROUP_PIECES = 50_000
 
 
-def _pack(sizes: np.ndarray, lengths: Sequence[int], cost: int) -> tuple[np.ndarray, np.ndarray]:
+def sequence_cost(length: int) -> float:
+    """What it costs to train on one sequence of ``length`` tokens, padding included."""
+    return SEQUENCE_COST + length + length * length / ATTENTION_LENGTH
+
+
+def _pack(sizes: np.ndarray, lengths: Sequence[int]) -> tuple[np.ndarray, np.ndarray]:
     """Best fit of pieces (sorted, longest first) into bins opened in any of ``lengths``.
 
     Returns each piece's bin and each bin's final length.
     """
-    left_over = int(sizes.sum())
+    # For every number of free tokens, the first piece that is no longer.
+    fitting = (len(sizes) - np.searchsorted(sizes[::-1], np.arange(lengths[-1] + 1), side="right")).tolist()
+    pieces, costs = sizes.tolist(), {length: sequence_cost(length) for length in lengths}
+
+    def cost_per_token(first: int, length: int) -> float:
+        """Cost of a bin that holds piece ``first`` and the longest later ones that fit."""
+        free, at = length - pieces[first], first + 1
+        while (at := max(at, fitting[free])) < len(pieces):
+            free -= pieces[at]
+            at += 1
+        return costs[length] / (length - free)
+
     room: list[tuple[int, int]] = []  # (free tokens, bin), sorted
-    place, filled = np.empty(len(sizes), np.int64), []
-    for i, size in enumerate(sizes.tolist()):
+    place, filled = np.empty(len(pieces), np.int64), []
+    for i, size in enumerate(pieces):
         at = bisect_left(room, (size, -1))
         if at < len(room):
             free, bin = room.pop(at)
         else:
-            # Cost for each token that the bin will hold, if what is left to place fills it.
-            free = min(
-                (length for length in lengths if length >= size),
-                key=lambda length: ((length + cost) / min(length, left_over), length),
-            )
+            free = min((length for length in lengths if length >= size), key=lambda length: cost_per_token(i, length))
             bin = len(filled)
             filled.append(0)
         place[i] = bin
         filled[bin] += size
-        left_over -= size
         if free > size:
             insort(room, (free - size, bin))
     return place, np.array(lengths, np.int64)[np.searchsorted(lengths, filled)]
 
 
-def pack_sizes(sizes: np.ndarray, lengths: Sequence[int], cost: int = SEQUENCE_COST) -> tuple[np.ndarray, np.ndarray]:
-    """The cheapest packing over all choices of the largest length to open; ``sizes`` must not exceed ``max(lengths)``."""
+def pack_sizes(sizes: np.ndarray, lengths: Sequence[int]) -> tuple[np.ndarray, np.ndarray]:
+    """Each piece's bin and each bin's length; ``sizes`` must be positive and not exceed ``max(lengths)``.
+
+    Opening all lengths is compared with opening only one of them, and the cheapest packing counts.
+    """
     lengths = sorted(lengths)
     order = np.argsort(-sizes, kind="stable")
     longest = int(sizes.max(initial=0))
-    options = [
-        _pack(sizes[order], lengths[: n + 1], cost) for n in range(len(lengths)) if lengths[n] >= longest
-    ]
-    place, bins = min(options, key=lambda option: int(option[1].sum()) + cost * len(option[1]))
+    # A bin of a single length may still shrink to any other.
+    options = [_pack(sizes[order], lengths)]
+    for length in lengths:
+        if len(lengths) > 1 and length >= longest:
+            place, _ = _pack(sizes[order], [length])
+            filled = np.bincount(place, weights=sizes[order])
+            options.append((place, np.array(lengths, np.int64)[np.searchsorted(lengths, filled)]))
+    place, bins = min(options, key=lambda option: sum(map(sequence_cost, option[1].tolist())))
     out = np.empty_like(place)
     out[order] = place
     return out, bins

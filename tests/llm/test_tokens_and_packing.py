@@ -7,7 +7,7 @@ import numpy as np
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from fuelstar.llm.packing import pack_sequences, pack_sizes
+from fuelstar.llm.packing import pack_sequences, pack_sizes, sequence_cost
 from fuelstar.llm.token_counts import default_tokenizer, longest_prefix, prefix_token_counts, token_count
 from tests.llm.rows import ODD_TEXTS, documents
 
@@ -60,3 +60,42 @@ def test_every_token_is_packed_once(spark):
 def test_bins_shrink_to_their_contents():
     place, bins = pack_sizes(np.array([300, 200, 90]), (128, 512, 1024))
     assert sorted(bins.tolist()) == [128, 512] and place[0] == place[1] != place[2]
+
+
+def cheapest(sizes, lengths):
+    """Least cost of packing ``sizes``, by trying every way to share them among bins."""
+    best = float("inf")
+
+    def place(rest, bins):
+        nonlocal best
+        if not rest:
+            best = min(best, sum(sequence_cost(min(n for n in lengths if n >= b)) for b in bins))
+            return
+        for i, b in enumerate(bins):
+            if b + rest[0] <= max(lengths):
+                place(rest[1:], [*bins[:i], b + rest[0], *bins[i + 1 :]])
+        place(rest[1:], [*bins, rest[0]])
+
+    place(list(sizes), [])
+    return best
+
+
+def test_packing_costs_little_more_than_the_best_possible():
+    pick, lengths = random.Random(8), (512, 1024, 2048, 4096)
+    costs, least = [], []
+    for _ in range(150):
+        sizes = [pick.randint(1, pick.choice([300, 1500, 4096])) for _ in range(pick.randint(1, 7))]
+        place, bins = pack_sizes(np.array(sizes), lengths)
+        assert all(np.bincount(place, weights=sizes) <= bins)
+        costs.append(sum(map(sequence_cost, bins.tolist())))
+        least.append(cheapest(sizes, lengths))
+    assert all(cost >= best - 1e-6 for cost, best in zip(costs, least))
+    assert sum(costs) < 1.03 * sum(least)
+
+
+def test_several_lengths_together_cost_less_than_any_alone():
+    sizes = np.random.default_rng(5).lognormal(5.5, 1.2, 5000).astype(int).clip(1, 4096)
+    cost = lambda lengths: sum(map(sequence_cost, pack_sizes(sizes, lengths)[1].tolist()))
+    _, bins = pack_sizes(sizes, (512, 1024, 2048, 4096))
+    assert min(np.bincount(bins)[[512, 1024, 2048, 4096]]) > 20
+    assert cost((512, 1024, 2048, 4096)) < 0.98 * cost((4096,))
