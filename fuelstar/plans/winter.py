@@ -1,4 +1,4 @@
-"""Winter studies: what cold weeks do to storage levels and to regional prices.
+"""Winter studies: how rare a cold week is, what cold does to storage and prices, and what is left in spring.
 
 A week is cold when its degree days exceed the normal of its series for that
 week of the year; winter runs from November to March.
@@ -6,11 +6,13 @@ week of the year; winter runs from November to March.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fuelstar.functions.dates import week_of_year
 from fuelstar.plans.analytics import DEGREE_DAY_NORMALS_SQL, WEEKLY_PRICE_AVERAGE_SQL, series_values, weekly_prices
+from fuelstar.plans.reports import state_weekly_values
 from fuelstar.plans.series import BENCHMARK_SERIES
 from fuelstar.sources.tables import Tables
 
@@ -171,3 +173,105 @@ select series_id, region_code, cast(count(*) filter (where cold) as integer) as
        avg(basis) filter (where cold) - avg(basis) filter (where not cold) as premium
 from w group by 1, 2
 """
+
+
+def _since_when(weeks: pd.DataFrame) -> pd.DataFrame:
+    """One member's weeks with the latest earlier week that was at least as cold."""
+    weeks = weeks.sort_values("week_end", ignore_index=True)
+    # Earlier weeks colder than all after them, so the last one to reach a value is the answer.
+    colder: list[tuple] = []
+    since = []
+    for week, value in zip(weeks["week_end"], weeks["value"]):
+        while value is not None and colder and colder[-1][1] < value:
+            colder.pop()
+        since.append(colder[-1][0] if colder and value is not None else None)
+        if value is not None:
+            colder.append((week, value))
+    return weeks.assign(since=pd.Series(since, dtype=object), earlier_weeks=range(len(weeks)))
+
+
+def since_as_cold(weeks: DataFrame) -> DataFrame:
+    """Add ``since``, the latest earlier week with an equal or higher value, and ``earlier_weeks`` to ``weeks``.
+
+    ``weeks`` has one row per member and week_end, so a member's history is no longer
+    than the calendar and is read in one pass. A week without a value has no
+    ``since`` and is never one.
+    """
+    columns = "member string, week_end date, value decimal(6,2), since date, earlier_weeks int"
+    return weeks.select("member", "week_end", "value").groupBy("member").applyInPandas(_since_when, columns)
+
+
+def coldest_since(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Since when every state has not had a week as cold; no such week but earlier ones mean a record."""
+    return since_as_cold(state_weekly_values(spark, data_dir).where(F.col("product") == "heating"))
+
+
+def _years_before(day: str, years: str) -> Column:
+    return F.add_months(day, -12 * F.col(years))
+
+
+def winter_end_storage_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each storage series will hold on March 31 if the rest of the season goes as in earlier years.
+
+    The level of a day is the newest one of the seven days up to it. Every earlier
+    year with a level on both days gives one possible change until the season's end.
+    """
+    levels = series_values(Tables(spark, data_dir), "storage").select("series_id", "period", "value")
+    latest = levels.groupBy("series_id").agg(
+        F.min("period").alias("first"), F.max("period").alias("now"), F.max_by("value", "period").alias("level")
+    )
+    march = F.make_date(F.year("now"), F.lit(3), F.lit(31))
+    seasons = latest.withColumn("season_end", F.when(F.col("now") <= march, march).otherwise(F.add_months(march, 12)))
+    years = seasons.withColumn("ago", F.explode(F.sequence(F.lit(0), F.year("now") - F.year("first")))).where("ago > 0")
+    days = years.select(
+        "series_id",
+        "ago",
+        F.explode(
+            F.array(
+                F.struct(F.lit(True).alias("at_end"), _years_before("season_end", "ago").alias("day")),
+                F.struct(F.lit(False).alias("at_end"), _years_before("now", "ago").alias("day")),
+            )
+        ).alias("d"),
+    )
+    known = days.select(
+        "series_id", "ago", "d.at_end", F.explode(F.sequence(F.date_sub("d.day", 6), F.col("d.day"))).alias("period")
+    ).join(levels, ["series_id", "period"])
+    newest = lambda at_end: F.max_by("value", F.when(F.col("at_end") == at_end, F.col("period")))
+    changes = known.groupBy("series_id", "ago").agg((newest(True) - newest(False)).alias("change")).where("change is not null")
+    spread = changes.groupBy("series_id").agg(
+        F.count(F.lit(1)).cast("int").alias("years"),
+        F.min("change").alias("least"),
+        F.avg(F.col("change").cast("double")).alias("usual"),
+        F.max("change").alias("most"),
+    )
+    return seasons.join(spread, "series_id").select(
+        "series_id",
+        F.col("now").alias("period"),
+        F.col("level").cast("decimal(18,6)").alias("level"),
+        "season_end",
+        "years",
+        (F.col("level") + F.col("least")).cast("decimal(28,6)").alias("low"),
+        (F.col("level").cast("double") + F.col("usual")).alias("mean"),
+        (F.col("level") + F.col("most")).cast("decimal(28,6)").alias("high"),
+    )
+
+
+WINTER_END_STORAGE_OUTLOOK_SQL = """
+with v as (
+  select o.series_id, o.period, o.value from observations o join series_catalog c using (series_id)
+  where c.source = 'storage' and o.value is not null),
+l as (select series_id, max(period) as period, arg_max(value, period) as level from v group by 1),
+s as (
+  select *, make_date(year(period) + case when period > make_date(year(period), 3, 31) then 1 else 0 end, 3, 31) as season_end from l),
+k as (
+  select s.*, cast(season_end - to_years(cast(n as integer)) as date) as then_end, cast(period - to_years(cast(n as integer)) as date) as then_now
+  from s, range(1, 100) r(n)),
+c as (
+  select series_id, period, level, season_end,
+         (select arg_max(v.value, v.period) from v where v.series_id = k.series_id and v.period between k.then_end - 6 and k.then_end)
+       - (select arg_max(v.value, v.period) from v where v.series_id = k.series_id and v.period between k.then_now - 6 and k.then_now) as change
+  from k)
+select series_id, period, level, season_end, cast(count(*) as integer) as years,
+       cast(level + min(change) as decimal(28,6)) as low, level + avg(change) as mean, cast(level + max(change) as decimal(28,6)) as high
+from c where change is not null group by series_id, period, level, season_end
+"""
