@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fuelstar.llm.shared import keep
+from fuelstar.llm.shared import LARGE_ROWS, keep
 from fuelstar.llm.words import ALPHANUMERIC, find_words, lower_ascii, text_slices, word_codes
 from fuelstar.sources.tables import read_table
 
@@ -77,7 +77,7 @@ def build_index(docs: DataFrame) -> DataFrame:
                 row += len(bounds) - 1
 
     table = docs.select("doc_id", "text").mapInArrow(run, INDEX_SCHEMA)
-    return keep(table.select(F.expr("uuid()").alias("segment"), "*"), "positional-index")
+    return keep(table.select(F.expr("uuid()").alias("segment"), "*"), "positional-index", **LARGE_ROWS)
 
 
 @dataclass

@@ -2,8 +2,10 @@
 
 import re
 
+import pyarrow.parquet as pq
+
 from fuelstar.llm import decontamination
-from fuelstar.llm.decontamination import benchmark_overlap, drop_contaminated
+from fuelstar.llm.decontamination import benchmark_overlap, build_index, drop_contaminated
 from tests.llm.rows import ODD_TEXTS, documents, prose
 
 
@@ -69,6 +71,14 @@ def test_only_texts_with_benchmark_passages_go(spark):
     assert sorted(row.doc_id for row in kept.collect()) == [1, 2, 3]
 
 
+def test_index_is_stored_in_small_portions(spark):
+    numbers = "array_join(sequence(id * 300000, id * 300000 + 299999), ' ') as text"
+    index = build_index(spark.range(8).coalesce(1).selectExpr("id as doc_id", numbers))
+    stored = [pq.read_metadata(file.removeprefix("file://")) for file in index.inputFiles()]
+    sizes = [file.row_group(i).total_byte_size for file in stored for i in range(file.num_row_groups)]
+    assert sum(sizes) > 24 << 20 and max(sizes) < 16 << 20
+
+
 def test_empty_tables(spark):
     items = spark.createDataFrame([], "item_id long, text string")
     assert benchmark_overlap(documents(spark, []), items).count() == 0
