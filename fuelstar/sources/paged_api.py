@@ -89,8 +89,9 @@ def read_requests(requests: DataFrame, fetch: Fetch, length: int | None = None)
                     yield pa.RecordBatch.from_arrays(columns, NAMES)
 
     columns = ["series_id", "start", "end"] + ([] if length else ["length"])
-    # Dealt out anew, because a small table of requests can mean many downloads.
-    return requests.select(*columns).repartition("series_id", "start").mapInArrow(run, SCHEMA)
+    # A small table of requests can mean many downloads. With a number of partitions Spark doesn't merge them again.
+    tasks = 2 * requests.sparkSession.sparkContext.defaultParallelism
+    return requests.select(*columns).repartition(tasks, "series_id", "start").mapInArrow(run, SCHEMA)
 
 
 class SliceRequest(InputPartition):

@@ -46,6 +46,12 @@ def test_a_failing_series_leaves_the_others_alone(spark):
     assert sorted(map(tuple, got)) == [(n, 36, "2024-01-05", 30) for n in "ab"]
 
 
+def test_few_requests_still_run_in_many_tasks(spark):
+    requests = spark.range(50).selectExpr("cast(id as string) series_id", "'2024-02-09' start", "'2024-12-31' end")
+    tasks = read_requests(requests, Api(), 10).groupBy(F.spark_partition_id()).count().collect()
+    assert len(tasks) > 4 and sum(task["count"] for task in tasks) == 50
+
+
 def test_filters_reduce_the_requests(spark, scratch):
     log = f"{scratch}/log"
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
