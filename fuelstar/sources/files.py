@@ -14,11 +14,17 @@ all that is needed to rebuild a store.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyarrow.fs import FileSelector, FileType
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fuelstar.sources.named_files import open_folder
-from fuelstar.sources.tables import path_exists, qualified
+
+# Folders per source of an archive; enough to keep each small, few enough to name them all.
+ARCHIVE_FOLDERS = 1024
 
 
 def scan_files(spark: SparkSession, folder: str, encoding: str = "UTF-8", pattern: str | None = None,
@@ -62,45 +68,61 @@ def report_download_files(spark: SparkSession, folder: str, product: str) -> Dat
 
 
 def archive_name(source: Column, series_id: Column, landed_at: Column, path: Column) -> Column:
-    """A file name below an archive folder that says where a file came from: ``source/series/time~path``.
+    """A file name below an archive folder that says where a file came from: ``source/folder/series~time~path``.
 
     Each part is URL-encoded, so any text fits, but a file system may limit a name
-    to 255 bytes. Reports, which belong to no series, have a null ``series_id``.
+    to 255 bytes. Reports, which belong to no series, have a null ``series_id``. A
+    hash deals the files out to a fixed number of folders.
     """
     part = lambda text: F.url_encode(text.cast("string"))
-    return F.concat_ws(
-        "/", part(source), F.coalesce(part(series_id), F.lit("-")), F.concat(part(landed_at), F.lit("~"), part(path))
-    )
+    name = F.concat_ws("~", F.coalesce(part(series_id), F.lit("-")), part(landed_at), part(path))
+    return F.concat_ws("/", part(source), F.pmod(F.xxhash64(name), F.lit(ARCHIVE_FOLDERS)).cast("string"), name)
+
 
+class _Archive:
+    """Lists and reads the files of one source, inside the tasks."""
 
-def _empty_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Paths of the files without content, which Spark's file sources leave out."""
-    from pyarrow.fs import FileSelector, FileType
+    def __init__(self, folder: str):
+        self.folder, self.opened = folder, None
 
-    files, root = open_folder(folder)
-    listed = files.get_file_info(FileSelector(root, allow_not_found=True, recursive=True))
-    empty = [entry.path[len(root) :] for entry in listed if entry.type == FileType.File and entry.size == 0]
-    return spark.createDataFrame([(f"{qualified(spark, folder)}{path}",) for path in empty], "path string")
+    def open(self):
+        self.opened = self.opened or open_folder(self.folder)
+        return self.opened
+
+    def names(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The path below the source's folder of every file in the folders asked for."""
+        files, root = self.open()
+        for batch in batches:
+            for folder in batch.column(0).to_pylist():
+                found = files.get_file_info(FileSelector(f"{root}/{folder}", allow_not_found=True))
+                names = [f"{folder}/{entry.base_name}" for entry in found if entry.type == FileType.File]
+                yield pa.RecordBatch.from_arrays([pa.array(names, pa.string())], ["file"])
+
+    def content(self, name: str) -> bytes:
+        files, root = self.open()
+        with files.open_input_stream(f"{root}/{name}") as file:
+            return file.read()
 
 
 def read_archive(spark: SparkSession, folder: str, source: str) -> DataFrame:
     """The files of one ``source`` below an archive folder: ``source, series_id, path, modified, body``.
 
     ``modified`` and ``path`` are the landing time and path that the name keeps. A
-    source without files gives no rows.
+    source without files gives no rows. Tasks list the folders and read the files, so
+    the number of files is no matter; a query that needs no bodies reads names alone.
     """
-    own = f"{folder.rstrip('/')}/{source}"
-    files = _empty_files(spark, own).withColumn("body", F.lit(""))
-    if path_exists(spark, own):
-        files = files.unionByName(scan_files(spark, own, recursive=True).select("path", "body"))
-    parts = F.split("path", "/")
-    name = F.split(F.element_at(parts, -1), "~")
+    archive = _Archive(f"{folder.rstrip('/')}/{source}")
+    tasks = min(4 * spark.sparkContext.defaultParallelism, ARCHIVE_FOLDERS)
+    files = spark.range(0, ARCHIVE_FOLDERS, 1, tasks).mapInArrow(archive.names, "file string")
+    name = F.split(F.element_at(F.split("file", "/"), -1), "~")
+    # Row by row, so that a task holds few bodies at once.
+    content = F.udf(archive.content, "binary", useArrow=False)
     return files.select(
         F.lit(source).alias("source"),
-        F.url_decode(F.element_at(parts, -2)).alias("series_id"),
-        F.url_decode(name[1]).alias("path"),
-        F.url_decode(name[0]).cast("timestamp_ntz").alias("modified"),
-        "body",
+        F.url_decode(name[0]).alias("series_id"),
+        F.url_decode(name[2]).alias("path"),
+        F.url_decode(name[1]).cast("timestamp_ntz").alias("modified"),
+        F.decode(content("file"), "UTF-8").alias("body"),
     )
 
 

@@ -10,7 +10,8 @@ file's content; strings are written as UTF-8.
 Tasks write into a staging folder whose name starts with an underscore, which
 Spark's readers skip. When all tasks are done, the commit step moves the files to
 their names. So no file is ever there half written, and a job that fails leaves
-none. A file that already has the name is replaced.
+none. A file that already has the name is replaced. The commit is quickest where each
+new folder is written by one task: then it moves folders, not files.
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.datasource import DataSource, DataSourceArrowWriter, WriterCommitMessage
 
 MOVES_AT_ONCE = 32
+# File systems that rename a folder in one step, as object stores don't.
+MOVES_FOLDERS = ("local", "hdfs")
 
 
 def open_folder(folder: str):
@@ -65,24 +68,30 @@ class NamedFilesWriter(DataSourceArrowWriter):
         return Staged(own)
 
     def commit(self, messages: list[Staged | None]) -> None:
-        from pyarrow.fs import FileSelector, FileType
-
         files, target = open_folder(self.folder)
-        made: set[str] = set()
         with ThreadPoolExecutor(MOVES_AT_ONCE) as pool:
             for message in filter(None, messages):
-                _, root = open_folder(message.folder)
-                moves = []
-                for entry in files.get_file_info(FileSelector(root, recursive=True)):
-                    name = entry.path[len(root) :].lstrip("/")
-                    if entry.type == FileType.File:
-                        moves.append((entry.path, f"{target}/{name}"))
-                    elif name not in made:
-                        files.create_dir(f"{target}/{name}", recursive=True)
-                        made.add(name)
-                list(pool.map(lambda move: files.move(*move), moves))
+                self._settle(files, pool, open_folder(message.folder)[1], target)
         self._clear(files)
 
+    def _settle(self, files, pool: ThreadPoolExecutor, staged: str, target: str) -> None:
+        """Move what is in ``staged`` into ``target``, one folder at a time.
+
+        A folder that ``target`` lacks moves whole where the file system can do that.
+        """
+        from pyarrow.fs import FileSelector, FileType
+
+        moves = []
+        for entry in files.get_file_info(FileSelector(staged)):
+            goal = f"{target}/{entry.base_name}"
+            if entry.type == FileType.Directory:
+                if files.type_name not in MOVES_FOLDERS or files.get_file_info(goal).type != FileType.NotFound:
+                    files.create_dir(goal, recursive=True)
+                    self._settle(files, pool, entry.path, goal)
+                    continue
+            moves.append((entry.path, goal))
+        list(pool.map(lambda move: files.move(*move), moves))
+
     def abort(self, messages: list[Staged | None]) -> None:
         self._clear(open_folder(self.folder)[0])
 

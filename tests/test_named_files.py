@@ -39,3 +39,20 @@ def test_archive_names_keep_what_is_known(spark, scratch):
     got = {tuple(r) for r in read_archive(spark, scratch, "price").collect()}
     assert got == {(r.source, r.series_id or "-", r.path, r.modified, r.body) for r in table.collect()}
     assert read_archive(spark, scratch, "storage").collect() == []
+
+
+def test_archives_are_listed_inside_the_tasks(spark, scratch):
+    numbers = spark.range(300).selectExpr("'price' source", "'A' series_id", "timestamp_ntz'2026-01-02' modified", "concat('p/', id) path", "'x' body")
+    name = archive_name(*map(F.col, ("source", "series_id", "modified", "path")))
+    write_named_files(numbers.select(name.alias("name"), "body"), scratch)
+    files = read_archive(spark, scratch, "price")
+    assert files.inputFiles() == []  # Spark's driver knows of no single file
+    assert files.select("path").distinct().count() == 300
+    folders = os.listdir(f"{scratch}/price")
+    assert len(folders) > 100 and max(len(os.listdir(f"{scratch}/price/{folder}")) for folder in folders) < 10
+
+
+def test_files_join_those_already_in_their_folder(spark, scratch):
+    for rows in [("a/b/one", "1"), ("a/b/two", "2")], [("a/b/two", "new"), ("a/c/three", "3")]:
+        write_named_files(spark.createDataFrame(rows, "name string, body string").repartition(2), scratch)
+    assert tree(scratch) == {"a/b/one": b"1", "a/b/two": b"new", "a/c/three": b"3"}
