@@ -1,4 +1,5 @@
 import datetime as dt
+import time
 from decimal import Decimal
 from fractions import Fraction
 
@@ -6,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fuelstar.functions.numbers import half_even_ratio, round_half_away
+from fuelstar.functions.text import clean_line, split_lines
 from fuelstar.operators.weighting import Weights, load_weights
 from fuelstar.sources.reports import member_coverage, parse_reports
 from tests import brute
@@ -164,3 +166,22 @@ def test_member_coverage(spark):
     assert (e.expected, e.found, e.missing, e.repeated, e.case_only) == (3, 1, 2, 1, 1)
     c = cov["C"]
     assert (c.expected, c.found, c.missing, c.repeated, c.case_only) == (1, 0, 1, 0, 0)
+
+
+def test_coverage_of_a_report_with_very_many_lines(spark):
+    weights = Weights((("E", "DELAWARE", 1), ("E", "MAINE", 1), ("E", "TEXAS", 1)))
+    lines = ["DELAWARE", "Texas", "DELAWARE", *(f"PLACE {i}" for i in range(20_000))]
+    df = spark.createDataFrame([("u", dt.datetime(2024, 1, 8), lines)], "url string, fetched_at timestamp, labels array<string>")
+    parsed = df.select("url", "fetched_at", F.transform("labels", lambda l: F.struct(l.alias("label"))).alias("section"))
+    started = time.monotonic()
+    row = member_coverage(parsed, weights).first()
+    assert (row.expected, row.found, row.missing, row.repeated, row.case_only) == (3, 1, 2, 1, 1)
+    assert time.monotonic() - started < 10  # comparing every line with every other takes far longer
+
+
+def test_lines_are_cut_without_searching_for_patterns(spark):
+    df = spark.createDataFrame([("a\r\n\fb \t\rc\r\f\n\n",), ("x\n\f",), ("\r\r\n",), ("",)], "body string")
+    lines = df.select(F.transform(split_lines(F.col("body")), clean_line).alias("lines"))
+    assert [row.lines for row in lines.collect()] == [["a", "b", "c", "", ""], ["x", ""], ["", ""], [""]]
+    plan = lines._jdf.queryExecution().optimizedPlan().toString()
+    assert "regexp" not in plan.lower() and "rlike" not in plan.lower()
